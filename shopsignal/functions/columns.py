@@ -124,3 +124,15 @@ def session_id(sep: str = "-") -> Column:
 
 def sigmoid(logit: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+
+
+def content_fingerprint(*cols: str) -> Column:
+    """96-bit fingerprint of the full content of ``cols``, nested values and NULLs included.
+
+    The columns are rendered as JSON with NULL fields kept (Spark's hash
+    functions skip NULLs, so ``(NULL, 5)`` and ``(5, NULL)`` would collide) and
+    the text is hashed twice with independent functions.  Comparing rows by
+    fingerprint shuffles 12 bytes per row instead of whole nested sessions.
+    """
+    text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    return F.struct(F.xxhash64(text).alias("h64"), F.hash(text).alias("h32"))
