@@ -46,18 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Uses the folder already set on the context, else ``spark.checkpoint.dir``.
-    Raises when neither is configured: lineage checkpoints must go to shared
-    storage, never to a folder of one machine.
+    Only when neither is configured does it fall back to ``checkpoints`` under
+    the warehouse root, which is shared storage as well; lineage checkpoints
+    never go to a folder of one machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured or output_path(spark, "checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def warehouse_root(spark: SparkSession) -> str:
