@@ -169,14 +169,21 @@ def run_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _auc_rows(scored: DataFrame, model_name: str, splits, num_bins: int = 0):
+    """(model, split, rows, positives, auc) per split; class counts of all splits come from one pass."""
+    counts = {
+        r["split"]: (r["n"], r["p"])
+        for r in scored.where(F.col("split").isin(*splits))
+        .groupBy("split")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(C.LABEL) == 1).alias("p"))
+        .collect()
+    }
     rows = []
     for split in splits:
-        part = scored.where(F.col("split") == split).select("probability", C.LABEL)
-        n, positives = class_counts(part, C.LABEL)
-        if n == 0:
+        if split not in counts:
             continue
-        auc = roc_auc(part, "probability", C.LABEL, num_bins=num_bins, counts=(n, positives))
-        rows.append((model_name, split, n, positives, auc))
+        part = scored.where(F.col("split") == split).select("probability", C.LABEL)
+        auc = roc_auc(part, "probability", C.LABEL, num_bins=num_bins, counts=counts[split])
+        rows.append((model_name, split, counts[split][0], counts[split][1], auc))
     return rows
 
 
