@@ -197,14 +197,23 @@ class Study:
         self.windows = windows
         self.inputs = FeatureInputs(spark, data_dir)
         self.root = model_root(spark, data_dir)
+        self._basic_rows = self.inputs.basic_rows(windows[:2])
+        self._session_rows = self.inputs.session_rows(windows)
+
+    def persist_features(self) -> None:
+        """Keep both feature sets (first visits only, much smaller than the sessions) for repeated use."""
+        self._basic_rows = self._basic_rows.persist()
+        self._session_rows = self._session_rows.persist()
+
+    def release_features(self) -> None:
+        self._basic_rows.unpersist()
+        self._session_rows.unpersist()
 
     def basic(self, split: str) -> DataFrame:
-        rows = self.inputs.basic_rows(self.windows[:2])
-        return rows.where(F.col("split") == split).select(*BASIC_FEATURES, C.LABEL)
+        return self._basic_rows.where(F.col("split") == split).select(*BASIC_FEATURES, C.LABEL)
 
     def session(self, split: str) -> DataFrame:
-        rows = self.inputs.session_rows(self.windows)
-        return rows.where(F.col("split") == split).select(*SESSION_COLUMNS[1:])
+        return self._session_rows.where(F.col("split") == split).select(*SESSION_COLUMNS[1:])
 
     def train_basic(self) -> PipelineModel:
         model = fit(basic_pipeline(), self.basic("train"))

@@ -51,7 +51,7 @@ def propensity_study(
     from shopsignal.plans.features import longest_first_visits
 
     study = M.Study(spark, data_dir, windows)
-    study.inputs.labels = study.inputs.labels.persist()
+    study.persist_features()
     try:
         train_basic = study.basic("train")
         train_session = study.session("train")
@@ -77,7 +77,7 @@ def propensity_study(
             study.table_path("longest_first_visits")
         )
     finally:
-        study.inputs.labels.unpersist()
+        study.release_features()
     return spark.read.parquet(study.table_path("evaluation"))
 
 
