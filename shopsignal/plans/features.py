@@ -480,7 +480,7 @@ class FeatureInputs:
     """Sessions and visitor labels of one data folder, each read once per job."""
 
     def __init__(self, spark: SparkSession, data_dir: str, fields=ALL_FIELDS):
-        self.sessions = read_sessions(spark, data_dir, fields)
+        self.sessions = read_sessions(spark, data_dir, fields, spread=True)
         self.labels = return_buyer_label(read_sessions(spark, data_dir, LABEL_FIELDS))
 
     def basic_rows(self, windows=BASIC_WINDOWS) -> DataFrame:
@@ -510,7 +510,7 @@ def run_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_checkout_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkout_progress(read_sessions(spark, data_dir, (VISITOR, "visitId", "hits.eCommerceAction.action_type")))
+    return checkout_progress(read_sessions(spark, data_dir, (VISITOR, "visitId", "hits.eCommerceAction.action_type"), spread=True))
 
 
 def run_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ GROUP BY fullVisitorId HAVING COUNT(DISTINCT visitId) >= 2
 
 
 def run_duplicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_sessions(read_sessions(spark, data_dir))
+    return duplicate_sessions(read_sessions(spark, data_dir, spread=True))
 
 
 def run_invalid_action_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions import columns as C
-from shopsignal.operators.auc import class_counts, roc_auc
+from shopsignal.operators.auc import class_counts, roc_auc, roc_auc_by_group
 from shopsignal.plans import targeting as T
 from shopsignal.plans.explore import LABEL_FIELDS, return_buyer_label
 from shopsignal.plans.features import (
@@ -169,35 +169,16 @@ def run_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _auc_rows(scored: DataFrame, model_name: str, splits, num_bins: int = 0):
-    """(model, split, rows, positives, auc) per split; class counts of all splits come from one pass."""
-    counts = {
-        r["split"]: (r["n"], r["p"])
-        for r in scored.where(F.col("split").isin(*splits))
-        .groupBy("split")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(C.LABEL) == 1).alias("p"))
-        .collect()
-    }
-    rows = []
-    for split in splits:
-        if split not in counts:
-            continue
-        part = scored.where(F.col("split") == split).select("probability", C.LABEL)
-        auc = roc_auc(part, "probability", C.LABEL, num_bins=num_bins, counts=counts[split])
-        rows.append((model_name, split, counts[split][0], counts[split][1], auc))
-    return rows
+    """(model, split, rows, positives, auc) per split present in ``scored``."""
+    rows = roc_auc_by_group(scored.where(F.col("split").isin(*splits)), "split", "probability", C.LABEL, num_bins)
+    return [(model_name, split, n, p, auc) for split, n, p, auc in rows]
 
 
 def run_roc_auc_with_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC and grade of both weight sets in every window."""
     scores = WeightedScores(spark, data_dir)
-    basic = scores.basic().persist()
-    session = scores.session().persist()
-    try:
-        rows = _auc_rows(basic, BASIC, [w[0] for w in scores.windows[:2]])
-        rows += _auc_rows(session, SESSION, [w[0] for w in scores.windows])
-    finally:
-        basic.unpersist()
-        session.unpersist()
+    rows = _auc_rows(scores.basic(), BASIC, [w[0] for w in scores.windows[:2]])
+    rows += _auc_rows(scores.session(), SESSION, [w[0] for w in scores.windows])
     df = spark.createDataFrame(rows, "model_name string, split string, rows bigint, positives bigint, roc_auc double")
     return df.withColumn("model_quality", C.quality_grade(F.col("roc_auc")))
 

@@ -24,10 +24,23 @@ def table_path(data_dir: str, table: str) -> str:
     return posixpath.join(data_dir, f"{table}.parquet")
 
 
-def read_sessions(spark: SparkSession, data_dir: str, fields: Iterable[str] | None = None) -> DataFrame:
-    """Session rows, optionally only the given dotted field paths."""
+def read_sessions(
+    spark: SparkSession, data_dir: str, fields: Iterable[str] | None = None, spread: bool = False
+) -> DataFrame:
+    """Session rows, optionally only the given dotted field paths.
+
+    ``spread`` is for jobs doing heavy per-row work on nested values: when the
+    scan yields fewer partitions than the cluster has cores (a small table
+    stored in few row groups), the rows are spread evenly before that work.
+    A large table already scans in many more partitions and is left as it is.
+    """
     declared = S.SESSIONS if fields is None else S.prune(S.SESSIONS, fields)
-    return spark.read.schema(declared).parquet(table_path(data_dir, SESSIONS_TABLE))
+    df = spark.read.schema(declared).parquet(table_path(data_dir, SESSIONS_TABLE))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
