@@ -368,7 +368,8 @@ def feature_drift_psi(session_rows: DataFrame, base: str = "train", target: str
 
 
 FEATURE_DRIFT_PSI_SQL = f"""
-WITH v AS (SELECT feature, level, COUNT(*) FILTER (WHERE split = 'train') AS nt, COUNT(*) FILTER (WHERE split = 'score') AS ns
+WITH v AS (SELECT feature, level, CAST(COUNT(*) FILTER (WHERE split = 'train') AS DOUBLE) AS nt,
+                  CAST(COUNT(*) FILTER (WHERE split = 'score') AS DOUBLE) AS ns
            FROM ({_CATEGORICAL_PAIRS_SQL}) p WHERE split IN ('train', 'score') GROUP BY feature, level),
      t AS (SELECT feature, COUNT(*) AS vals, SUM(nt) AS tt, SUM(ns) AS ts FROM v GROUP BY feature)
 SELECT feature, vals AS "values",

@@ -94,17 +94,26 @@ def session_pipeline(max_iter: int = 300, tol: float = 1e-12) -> Pipeline:
     return Pipeline(stages=[prepare, impute, index, encode, assemble, _regression(max_iter, tol)])
 
 
+ROWS_PER_FIT_PARTITION = 500_000
+
+
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit on ``rows``; raises :class:`SingleClassError` when only one label value occurs.
 
     The rows are persisted for the iterative passes of the solver and
-    released afterwards.
+    released afterwards.  Every solver iteration is one distributed pass, so
+    the rows are held in about one partition per ``ROWS_PER_FIT_PARTITION``
+    rows: many tiny partitions would cost more in task overhead than they do
+    work, while a large training set keeps all its parallelism.
     """
     rows = rows.persist()
     try:
         n, positives = class_counts(rows, C.LABEL)
         if positives == 0 or positives == n:
             raise SingleClassError(f"training rows hold a single class ({positives} positives of {n})")
+        target = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+        if rows.rdd.getNumPartitions() > target:
+            return pipeline.fit(rows.coalesce(target))
         return pipeline.fit(rows)
     finally:
         rows.unpersist()
