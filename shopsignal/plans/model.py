@@ -27,7 +27,7 @@ from shopsignal.plans.features import (
     SESSION_KEY,
     FeatureInputs,
 )
-from shopsignal.runtime import output_path, source_tag
+from shopsignal.runtime import output_path, path_exists, source_tag
 
 BASIC_MODEL = "classification_model"
 SESSION_MODEL = "classification_model_2"
@@ -248,10 +248,10 @@ class Study:
 
 
 def _stored_or_trained(study: Study, name: str) -> PipelineModel:
-    try:
+    """The stored model of that name, trained and stored first when there is none yet."""
+    if path_exists(study.spark, posixpath.join(study.root, name, "metadata")):
         return study.load(name)
-    except Exception:
-        return study.train_basic() if name == BASIC_MODEL else study.train_session()
+    return study.train_basic() if name == BASIC_MODEL else study.train_session()
 
 
 def run_train_basic_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,29 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(warehouse_root(spark), *parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the (shared) file system of the session."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds at least one file that is not a marker (``_*`` or ``.*``)."""
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, used to keep outputs of different inputs apart."""
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
