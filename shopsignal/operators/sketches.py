@@ -12,14 +12,20 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Python functions of this module run inside executor tasks; shipping them
+# by value means executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _UNIFORM_BITS = 53
 
 
@@ -80,13 +86,16 @@ def _poisson_quantile(lam: np.ndarray, u: np.ndarray) -> np.ndarray:
     large = ~small
     if large.any():
         ll, ul = lam[large], np.clip(u[large], 1e-12, 1 - 1e-12)
-        # Acklam-style rational approximation of the normal quantile
         z = _normal_quantile(ul)
         out[large] = np.maximum(0, np.floor(ll + np.sqrt(ll) * z + 0.5)).astype(np.int64)
     return out
 
 
 def _normal_quantile(p: np.ndarray) -> np.ndarray:
+    """Standard normal quantile by Acklam's published rational approximation (relative error below 1.2e-9).
+
+    The four lists are the approximation's published coefficients.
+    """
     a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02,
          -3.066479806614716e01, 2.506628277459239e00]
     b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01,
