@@ -5,9 +5,8 @@
   summaries are merged by key and cut back to ``counters`` keys once more.
   Every estimate is a lower bound of the exact weight, low by at most
   ``total / (counters + 1)``.
-- :func:`poisson_draw`: Poisson variates from per-row uniforms, vectorised in
-  numpy.  Uniforms come from hashes of the row's content and the resample
-  number, so the draws do not depend on partitioning or task retries.
+- :func:`resample_weights`: exact same-size resampling with replacement for
+  bootstrap estimates, drawn per partition with seeded generators.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopsignal.runtime import materialize
+
 # The Python functions of this module run inside executor tasks; shipping them
 # by value means executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,63 +65,69 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], weight: Column, counters:
     return merged.where(F.col("_w") > threshold).withColumn("_w", F.col("_w") - F.lit(threshold))
 
 
-def hash_uniform(*cols: Column) -> Column:
-    """A uniform number in [0, 1) derived from the hash of ``cols``."""
-    bits = F.xxhash64(*cols).bitwiseAND(F.lit((1 << _UNIFORM_BITS) - 1))
-    return bits.cast("double") / F.lit(float(1 << _UNIFORM_BITS))
-
-
-def _poisson_quantile(lam: np.ndarray, u: np.ndarray) -> np.ndarray:
-    """Inverse Poisson CDF at ``u``; exact for small means, normal approximation above 60."""
-    out = np.zeros(len(lam), dtype=np.int64)
-    small = lam <= 60
-    if small.any():
-        ls, us = lam[small], u[small]
-        top = int(np.ceil(ls.max() + 12 * np.sqrt(ls.max()) + 20))
-        k = np.arange(top + 1)
-        log_pmf = -ls[:, None] + k[None, :] * np.log(np.maximum(ls[:, None], 1e-300))
-        log_pmf -= np.cumsum(np.log(np.maximum(k, 1)))[None, :]
-        cdf = np.cumsum(np.exp(log_pmf), axis=1)
-        out[small] = (cdf < us[:, None]).sum(axis=1)
-        out[small & (lam == 0)] = 0
-    large = ~small
-    if large.any():
-        ll, ul = lam[large], np.clip(u[large], 1e-12, 1 - 1e-12)
-        z = _normal_quantile(ul)
-        out[large] = np.maximum(0, np.floor(ll + np.sqrt(ll) * z + 0.5)).astype(np.int64)
-    return out
-
-
-def _normal_quantile(p: np.ndarray) -> np.ndarray:
-    """Standard normal quantile by Acklam's published rational approximation (relative error below 1.2e-9).
-
-    The four lists are the approximation's published coefficients.
+def resample_weights(
+    df: DataFrame, keys: Sequence[str], resamples: int, seed: int = 17
+) -> DataFrame:
+    """Exact with-replacement resamples of all rows of ``df``, each as large as ``df``.
+
+    Returns (``_b``, keys..., ``_w``): in resample ``_b`` the rows with those
+    key values were drawn ``_w`` times in total.  The draw is a multinomial
+    of N over N rows, split exactly in stages: the driver splits each
+    resample's N draws over the partitions (one count per partition and
+    resample), each partition splits its share over its Arrow batches with
+    conditional binomials and over its rows with a multinomial.  Rows are
+    checkpointed first, so partition contents, and with the seeded
+    generators the draws, are the same when a task is retried.
     """
-    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02,
-         -3.066479806614716e01, 2.506628277459239e00]
-    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01,
-         -1.328068155288572e01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00, -2.549732539343734e00,
-         4.374664141464968e00, 2.938163982698783e00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
-    low, high = 0.02425, 1 - 0.02425
-    x = np.empty_like(p)
-    lo = p < low
-    hi = p > high
-    mid = ~(lo | hi)
-    q = np.sqrt(-2 * np.log(p[lo]))
-    x[lo] = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    q = np.sqrt(-2 * np.log(1 - p[hi]))
-    x[hi] = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    q = p[mid] - 0.5
-    r = q * q
-    x[mid] = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / (
-        ((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1
+    keys = list(keys)
+    out_schema = T.StructType(
+        [T.StructField("_b", T.LongType())] + [df.schema[k] for k in keys] + [T.StructField("_w", T.LongType())]
     )
-    return x
-
-
-@F.pandas_udf(T.LongType())
-def poisson_draw(mean: pd.Series, uniform: pd.Series) -> pd.Series:
-    """Poisson(mean) variate at quantile ``uniform``, row by row but vectorised per batch."""
-    return pd.Series(_poisson_quantile(mean.to_numpy(dtype="float64"), uniform.to_numpy(dtype="float64")))
+    rows = materialize(df.select(*keys).withColumn("_part", F.spark_partition_id()))
+    sizes = {r["_part"]: r["n"] for r in rows.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    parts = sorted(sizes)
+    total = sum(sizes.values())
+    if total == 0:
+        return df.sparkSession.createDataFrame([], out_schema)
+    rng = np.random.default_rng(seed)
+    share = np.array([sizes[p] for p in parts], dtype=float) / total
+    per_part = rng.multinomial(total, share, size=resamples)  # resamples x partitions, bounded by the partition count
+    draws = {p: per_part[:, j].tolist() for j, p in enumerate(parts)}
+    draws_bc = df.sparkSession.sparkContext.broadcast(draws)
+    sizes_bc = df.sparkSession.sparkContext.broadcast(sizes)
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        remaining_draws = None
+        remaining_rows = None
+        gen = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            part = int(batch["_part"].iloc[0])
+            if gen is None:
+                gen = np.random.default_rng([seed, part])
+                remaining_draws = np.array(draws_bc.value[part], dtype=np.int64)
+                remaining_rows = sizes_bc.value[part]
+            r = len(batch)
+            if r >= remaining_rows:
+                here = remaining_draws
+            else:
+                here = gen.binomial(remaining_draws, r / remaining_rows)
+            remaining_draws = remaining_draws - here
+            remaining_rows -= r
+            uniform = np.full(r, 1.0 / r)
+            frames = []
+            for b, k in enumerate(here):
+                if k == 0:
+                    continue
+                w = gen.multinomial(int(k), uniform)
+                hit = w > 0
+                chosen = batch.loc[hit, keys].copy()
+                chosen["_w"] = w[hit]
+                grouped = chosen.groupby(keys, dropna=False, sort=False, as_index=False)["_w"].sum()
+                grouped.insert(0, "_b", b)
+                frames.append(grouped)
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    return rows.mapInPandas(draw, out_schema).groupBy("_b", *keys).agg(F.sum("_w").alias("_w"))

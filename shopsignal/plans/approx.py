@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions import columns as C
 from shopsignal.operators.auc import class_counts, roc_auc
-from shopsignal.operators.sketches import hash_uniform, heavy_hitters, poisson_draw
+from shopsignal.operators.sketches import heavy_hitters, resample_weights
 from shopsignal.operators.unnest import explode_products
 from shopsignal.plans.explore import CONVERSION_FIELDS
 from shopsignal.plans.weights import WeightedScores
@@ -80,21 +80,17 @@ def approx_top_products(sessions: DataFrame, k: int = 20, counters: int = 4000)
 def bootstrap_auc(
     scored: DataFrame, score_col: str, label_col: str, resamples: int = 200, level: float = 0.95, seed: int = 17
 ) -> tuple[float | None, float | None]:
-    """(low, high) percentiles of the ROC AUC over Poisson-bootstrap resamples of ``scored``.
+    """(low, high) percentiles of the ROC AUC over same-size resamples of ``scored`` drawn with replacement.
 
-    Rows are first counted per (score, label); in resample ``b`` such a group
-    of ``c`` rows is drawn ``Poisson(c)`` times, the sum of one Poisson(1)
-    weight per row.  Every resample's AUC then follows from weighted counts
-    per distinct score and the weighted negatives below each score.
+    Every resample's AUC follows from its draw counts per (score, label):
+    positive weight times (negative weight below the score + half the
+    negative weight at it), over positive times negative totals.
     """
-    groups = scored.groupBy(F.col(score_col).cast("double").alias("_s"), F.col(label_col).cast("long").alias("_y")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    draws = groups.select("_s", "_y", "_c", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_b"))
-    draws = draws.withColumn("_k", poisson_draw(F.col("_c").cast("double"), hash_uniform(F.col("_s"), F.col("_y"), F.col("_b"), F.lit(seed))))
-    per_score = draws.groupBy("_b", "_s").agg(
-        F.sum(F.when(F.col("_y") == 1, F.col("_k")).otherwise(0)).alias("_pos"),
-        F.sum(F.when(F.col("_y") == 1, 0).otherwise(F.col("_k"))).alias("_neg"),
+    points = scored.select(F.col(score_col).cast("double").alias("_s"), F.col(label_col).cast("long").alias("_y"))
+    drawn = resample_weights(points, ["_s", "_y"], resamples, seed)
+    per_score = drawn.groupBy("_b", "_s").agg(
+        F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0)).alias("_pos"),
+        F.sum(F.when(F.col("_y") == 1, 0).otherwise(F.col("_w"))).alias("_neg"),
     )
     below = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     terms = per_score.select(

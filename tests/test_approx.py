@@ -1,7 +1,7 @@
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shopsignal.operators.sketches import _poisson_quantile
+from shopsignal.operators.sketches import resample_weights
 from shopsignal.plans import approx as AP
 from shopsignal.plans import explore as X
 from tests.oracle import rows_of_sql
@@ -62,12 +62,14 @@ def test_top_products_within_error(spark, data_dir):
             assert key in listed
 
 
-def test_poisson_quantile_moments():
-    rng = np.random.default_rng(3)
-    for lam in (1.0, 7.0, 250.0):
-        draws = _poisson_quantile(np.full(20000, lam), rng.random(20000))
-        assert abs(draws.mean() - lam) < 0.05 * lam + 0.05
-        assert abs(draws.var() - lam) < 0.1 * lam + 0.1
+def test_resamples_keep_the_size(spark):
+    df = spark.range(3000).select((F.col("id") % 41).alias("k")).repartition(4)
+    drawn = resample_weights(df, ["k"], 30)
+    sizes = {r["_b"]: r["n"] for r in drawn.groupBy("_b").agg(F.sum("_w").alias("n")).collect()}
+    assert set(sizes) == set(range(30)) and set(sizes.values()) == {3000}
+    # every key is drawn about as often as it occurs (41 keys, ~73 rows each)
+    mean = drawn.groupBy("k").agg((F.sum("_w") / 30).alias("m")).collect()
+    assert all(60 <= r["m"] <= 87 for r in mean)
 
 
 def test_bootstrap_interval(spark, data_dir):
