@@ -55,14 +55,11 @@ def global_rank(
     that partition sizes and row numbers come from the same materialized data
     even if executors are lost in between.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-        )
+    # Without a fixed count, adaptive execution sizes the range partitions from
+    # the data and may merge neighbouring ones, which keeps them in key order.
+    ranged = df.repartitionByRange(*order) if num_partitions is None else df.repartitionByRange(num_partitions, *order)
     numbered = (
-        df.repartitionByRange(num_partitions, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
     numbered = materialize(numbered)
