@@ -177,8 +177,12 @@ def _auc_rows(scored: DataFrame, model_name: str, splits, num_bins: int = 0):
 def run_roc_auc_with_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC and grade of both weight sets in every window."""
     scores = WeightedScores(spark, data_dir)
-    rows = _auc_rows(scores.basic(), BASIC, [w[0] for w in scores.windows[:2]])
-    rows += _auc_rows(scores.session(), SESSION, [w[0] for w in scores.windows])
+    scores.inputs.labels = scores.inputs.labels.persist()  # shared by both feature sets
+    try:
+        rows = _auc_rows(scores.basic(), BASIC, [w[0] for w in scores.windows[:2]])
+        rows += _auc_rows(scores.session(), SESSION, [w[0] for w in scores.windows])
+    finally:
+        scores.inputs.labels.unpersist()
     df = spark.createDataFrame(rows, "model_name string, split string, rows bigint, positives bigint, roc_auc double")
     return df.withColumn("model_quality", C.quality_grade(F.col("roc_auc")))
 
