@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.llm.tokens import SpanHasher, read_table, slices
+from shopsignal.llm.tokens import SpanHasher, mix, read_table, slices
 
 LENGTH = 50
 ANCHOR = 16
@@ -40,8 +40,7 @@ def window_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     n = len(data) - LENGTH + 1
     if n <= 0:
         return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, int), spans
-    at = np.arange(len(data) - ANCHOR + 1)
-    least = spans(at, at + ANCHOR)
+    least = spans.every(ANCHOR)
     width, need = 1, LENGTH - ANCHOR + 1
     while 2 * width <= need:
         least = np.minimum(least[:-width], least[width:])
@@ -51,7 +50,7 @@ def window_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     for end in bounds[1:-1]:
         inside[max(0, end - LENGTH + 1) : end] = False
     at = np.flatnonzero(inside)
-    return at, least[at], np.searchsorted(bounds, at, "right") - 1, spans
+    return at, mix(least[at]), np.searchsorted(bounds, at, "right") - 1, spans  # least hashes are small; spread them again
 
 
 def _listed(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
@@ -160,12 +159,15 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
         key = (key << 9) | np.where(left > k, padded[k : n + k], 0)
     reach, longest = 7, int(left.max())
     while True:
-        order = np.argsort(key, kind="stable")
-        if reach >= longest:
-            return order
+        order = np.argsort(key)
         ranked = key[order]
+        fresh = np.append(True, ranked[1:] != ranked[:-1])
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(True, ranked[1:] != ranked[:-1]))
+        rank[order] = np.cumsum(fresh)
+        if fresh.all():
+            return order
+        if reach >= longest:
+            return np.argsort(rank * n + np.arange(n))
         later = np.zeros(n, np.int64)
         more = np.flatnonzero(left > reach)
         later[more] = rank[more + reach]

@@ -101,6 +101,12 @@ class SpanHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
+    def every(self, width: int) -> np.ndarray:
+        """Hashes of the spans of ``width`` bytes from every position that has one."""
+        sums = self.sums[width:] - self.sums[: len(self.sums) - width]
+        sums *= self.down[: len(sums)]
+        return mix(sums)
+
 
 def hash_text(text: str | bytes) -> int:
     """The span hash of a whole text."""
