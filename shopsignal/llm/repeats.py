@@ -20,13 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm.tokens import SpanHasher, mix, read_table, slices
 
 LENGTH = 50
 ANCHOR = 16
+PIECE_BITS = 3  # pieces are dealt to 2^3 times as many buckets as anchors, for they take more room
+NO_ID = -(1 << 63)
+
+
+def _present(column: str) -> Column:
+    """``column`` as one that is never null, so that joins on it need no filter."""
+    return F.coalesce(column, F.lit(NO_ID)).alias(column)
 
 
 def bucket_bits(spark: SparkSession) -> int:
@@ -126,8 +133,9 @@ def _pieces(bits: int):
                 start, last = start[hit], last[hit]
                 anchor, doc, begin, end = anchor[start], doc[start], at[start], at[last] + LENGTH
                 ids, text_keys = (batch.column(k).slice(first, stop - first).to_numpy()[doc] for k in (0, 1))
-                by = np.argsort(anchor >> 32, kind="stable")
-                kinds, groups = np.unique((anchor >> 32)[by], return_index=True)
+                group = anchor >> (32 - PIECE_BITS)
+                by = np.argsort(group, kind="stable")
+                kinds, groups = np.unique(group[by], return_index=True)
                 groups = np.append(groups, len(by))
                 rows = []
                 for k, kind in enumerate(kinds.tolist()):
@@ -263,13 +271,14 @@ def _marks(table: pa.Table) -> pa.Table:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans in zip(batch.column(1), batch.column(2)):
+        for key, text, spans in zip(*batch.columns[1:]):
             raw = (text.as_py() or "").encode()
             edge = np.zeros(len(raw) + 1, np.int32)
             if spans.is_valid:
-                values = spans.values
-                np.add.at(edge, values.field("start").to_numpy(), 1)
-                np.add.at(edge, values.field("end").to_numpy(), -1)
+                keys, starts, ends = (spans.values.field(k).to_numpy() for k in range(3))
+                own = keys == key.as_py()
+                np.add.at(edge, starts[own], 1)
+                np.add.at(edge, ends[own], -1)
             gone = np.cumsum(edge[:-1]) > 0
             kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if gone.any() else raw
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -291,29 +300,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     bits = bucket_bits(docs.sparkSession)
     docs = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text")
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+        F.xxhash64("text").alias("text_key"),
+        F.col("text").cast("string").alias("text"),
     )
-    named = docs.where(f"doc_id is not null and octet_length(text) >= {LENGTH}")
     shared = (
-        named.select("doc_id", "text")
+        docs.where((F.col("doc_id") != NO_ID) & (F.octet_length("text") >= LENGTH))
+        .select("doc_id", "text")
         .mapInArrow(_anchors(bits), "bucket int, docs array<long>, counts array<int>, keys array<int>")
         .groupBy("bucket")
         .applyInArrow(_shared, "doc_id long, anchor long")
-        .groupBy("doc_id")
+        .groupBy(_present("doc_id"))
         .agg(F.collect_list("anchor").alias("anchors"))
     )
+    # Both joins deal the texts by doc_id alone, in the same columns, so that Spark shuffles them once.
     marks = (
-        named.join(shared, "doc_id")
+        docs.join(shared, "doc_id")
         .select("doc_id", "text_key", "text", "anchors")
         .mapInArrow(_pieces(bits), _PIECES)
         .groupBy("bucket")
         .applyInArrow(_marks, "doc_id long, text_key long, start int, end int")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .groupBy(_present("doc_id"))
+        .agg(F.collect_list(F.struct("text_key", "start", "end")).alias("spans"))
     )
     return (
-        docs.join(marks, ["doc_id", "text_key"], "left")
-        .select("doc_id", "text", "spans")
+        docs.join(marks, "doc_id", "left")
+        .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text_key", "text", "spans")
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     )
 
