@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from shopsignal.llm.tokens import ASCII_LOWER, LETTERS_DIGITS, SpanHasher, read_table, runs, slices
 
 FEATURE_BITS = 13
-LATENT = 96
+LATENT = 64
 SPARE = 16  # further random directions that make the decomposition accurate
 STRIDE, STEPS = 12, 2  # words between passages, and strides in a passage
-ITEM_STRIDE = 4
+ITEM_STRIDE = 8
 SAMPLE_DOCUMENTS = 600  # documents the latent space is fitted on, chosen by a hash of their id
-COSINE = 0.5
+COSINE = 0.42
 COVERED = 0.6  # least share of an item's words in the common subsequence
 ANSWERED = 0.5  # least share of the answer's words near the match
 BLOCK_ITEMS = 2000
@@ -192,7 +192,7 @@ def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
                     stop = begins[end] if end < len(begins) else len(words)
                     parts = np.add.reduceat(space.vectors[_bucket(words[begins[low] : stop])], begins[low:end] - begins[low], axis=0)
                     near = _unit(_joined(parts, doc[low:end])[: high - low]) @ latent
-                    for p, q in zip(*np.nonzero(near >= COSINE)):
+                    for p, q in zip(*np.divmod(np.flatnonzero(near.ravel() >= COSINE), len(owners))):
                         rows.append((first + doc[low + p], int(begins[low + p]), owners[q], float(near[p, q]), bounds, words))
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             tried = set()

@@ -76,17 +76,17 @@ def in_circle(docs: DataFrame) -> DataFrame:
     parts = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 20 * parts)).first()[0] or []
     at = F.lit(sorted(set(cuts))) if cuts else F.array().cast("array<bigint>")
-    docs = docs.withColumn("part", F.size(F.filter(at, lambda x: x < F.col("doc_id"))))
+    docs = docs.withColumn("part", F.coalesce(F.size(F.filter(at, lambda x: x < F.col("doc_id"))), F.lit(0)))
     heads = docs.groupBy("part").agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("part")
     hosts = heads.select(
         "doc_id", F.coalesce(F.lead("part").over(order), F.min("part").over(Window.orderBy(F.lit(0)))).alias("host")
     )
-    guests = docs.join(F.broadcast(hosts), "doc_id").select("doc_id", "text", F.col("host").alias("part"))
+    guests = docs.join(F.broadcast(hosts), "doc_id").select("doc_id", "text", F.coalesce("host", F.lit(0)).alias("part"))
     both = (
         docs.select("doc_id", "text", "part", F.lit(False).alias("guest"))
         .unionByName(guests.withColumn("guest", F.lit(True)))
-        .repartition("part")
+        .repartition(parts, "part")  # small tasks, so that the words of one fit in memory
     )
     inside = Window.partitionBy("part").orderBy("guest", F.desc("doc_id"), "text")
     return both.withColumn("place", F.row_number().over(inside)).withColumn("next_text", F.lead("text").over(inside))

@@ -142,7 +142,7 @@ def _pieces(bits: int):
                     x = by[groups[k] : groups[k + 1]]
                     size = end[x] - begin[x]
                     before = np.cumsum(size) - size
-                    text = data[np.arange(size.sum()) + np.repeat(begin[x] - before, size)].tobytes()
+                    text = pa.compress(data[np.arange(size.sum()) + np.repeat(begin[x] - before, size)], codec="zstd", asbytes=True)
                     own = anchor[x].astype(np.uint32).view(np.int32)
                     rows.append((kind, ids[x], text_keys[x], (begin[x] - bounds[doc[x]]).astype(np.int32), size.astype(np.int32), own, text))
                 types = [pa.int32(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 3, pa.binary()]
@@ -229,7 +229,9 @@ def earliest_documents(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray) ->
 def _marks(table: pa.Table) -> pa.Table:
     """(doc_id, text_key, start, end) of what earlier documents hold, from all pieces of one bucket."""
     doc, key, start, size, anchor = (table[c].combine_chunks().flatten().to_numpy() for c in ("doc_id", "text_key", "start", "size", "anchor"))
-    data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+    lengths = [int(np.sum(x)) for x in (row.values.to_numpy() for row in table["size"])]
+    packed = zip(table["bytes"].to_pylist(), lengths)
+    data = np.frombuffer(b"".join(pa.decompress(x, n, codec="zstd", asbytes=True) for x, n in packed), np.uint8)
     begin = np.cumsum(size.astype(np.int64)) - size
     digest = SpanHasher(data)(begin, begin + size)
     by = np.lexsort((doc, digest))
@@ -301,7 +303,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     bits = bucket_bits(docs.sparkSession)
     docs = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-        F.xxhash64("text").alias("text_key"),
+        F.pmod(F.xxhash64("text"), F.lit(1 << 16)).alias("text_key"),  # tells rows with equal doc_id apart
         F.col("text").cast("string").alias("text"),
     )
     shared = (
