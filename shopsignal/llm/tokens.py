@@ -131,7 +131,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.nda
         for k in range(1, width):
             factor = factor * _BASE % (1 << 64)
             same = np.zeros(n, bool)
-            same[: n - k] = doc[k:] == doc[: n - k]
+            same[: max(0, n - k)] = doc[k:] == doc[: max(0, n - k)]
             at = np.flatnonzero(same)
             joined[at] += words[at + k] * np.uint64(factor)
             length[at] += np.uint64(1)

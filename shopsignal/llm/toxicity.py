@@ -70,7 +70,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The model's non-zero weights as rows (bucket, weight); bucket -1 is the bias."""
-    table = pa.Table.from_batches(batches)
+    rows = list(batches)
+    if not sum(batch.num_rows for batch in rows):
+        return
+    table = pa.Table.from_batches(rows)
     toxic = table["toxic"].to_numpy().astype(bool)
     words = table["words"].combine_chunks().flatten().to_numpy()
     lengths = table["lengths"].combine_chunks().flatten().to_numpy()
