@@ -395,14 +395,13 @@ def visitor_dates(sessions: DataFrame) -> DataFrame:
 def label_horizon_check(session_rows: DataFrame, dates: DataFrame, windows=C.DEFAULT_WINDOWS) -> DataFrame:
     """Per split: positive rows, and those whose label comes only from purchases after the window."""
     ends = F.create_map(*[x for name, _, end in windows for x in (F.lit(name), F.lit(end))])
-    rows = session_rows.where(F.col(C.LABEL) == 1).join(
-        dates.select(F.col(VISITOR).alias("_visitor"), "purchase_date"), "_visitor"
-    )
+    rows = session_rows.join(dates.select(F.col(VISITOR).alias("_visitor"), "purchase_date"), "_visitor", "left")
+    positive = F.col(C.LABEL) == 1
     return (
         rows.groupBy("split")
         .agg(
-            F.count(F.lit(1)).alias("positives"),
-            F.count_if(F.col("purchase_date") > ends[F.col("split")]).alias("positives_after_window"),
+            F.count_if(positive).alias("positives"),
+            F.count_if(positive & (F.col("purchase_date") > ends[F.col("split")])).alias("positives_after_window"),
         )
         .withColumn("share", C.ratio(F.col("positives_after_window"), F.col("positives")))
     )
@@ -411,17 +410,57 @@ def label_horizon_check(session_rows: DataFrame, dates: DataFrame, windows=C.DEF
 _WINDOW_END_SQL = "CASE " + " ".join(f"WHEN split = '{n}' THEN '{e}'" for n, _, e in C.DEFAULT_WINDOWS) + " END"
 
 LABEL_HORIZON_CHECK_SQL = f"""
-SELECT split, COUNT(*) AS positives,
-       COUNT(*) FILTER (WHERE d.purchase_date > {_WINDOW_END_SQL}) AS positives_after_window,
-       CAST(COUNT(*) FILTER (WHERE d.purchase_date > {_WINDOW_END_SQL}) AS DOUBLE) / COUNT(*) AS share
+SELECT split, COUNT(*) FILTER (WHERE f.will_buy_on_return_visit = 1) AS positives,
+       COUNT(*) FILTER (WHERE f.will_buy_on_return_visit = 1 AND d.purchase_date > {_WINDOW_END_SQL}) AS positives_after_window,
+       CAST(COUNT(*) FILTER (WHERE f.will_buy_on_return_visit = 1 AND d.purchase_date > {_WINDOW_END_SQL}) AS DOUBLE)
+       / NULLIF(COUNT(*) FILTER (WHERE f.will_buy_on_return_visit = 1), 0) AS share
 FROM ({SESSION_ROWS_SQL}) f
 JOIN (SELECT fullVisitorId, MIN(date) FILTER (WHERE totals.transactions > 0 AND totals.newVisits IS NULL) AS purchase_date
       FROM web_sessions GROUP BY fullVisitorId) d ON d.fullVisitorId = f.visitor
-WHERE f.will_buy_on_return_visit = 1
 GROUP BY split
 """
 
 
+def labels_before_cutoff(sessions: DataFrame, windows=C.DEFAULT_WINDOWS) -> DataFrame:
+    """Per window and visitor first seen in it: whether they bought on a return visit by the window's last day.
+
+    Later purchases never set a label, so a model trained on one window does
+    not see the months it is evaluated on.
+    """
+    firsts = [
+        F.max(C.first_visit() & F.col("date").between(start, end)).alias(f"_in_{name}") for name, start, end in windows
+    ]
+    visitors = (
+        sessions.where(F.col(VISITOR).isNotNull())
+        .groupBy(VISITOR)
+        .agg(F.min(F.when(C.return_purchase(), F.col("date"))).alias("_bought"), *firsts)
+    )
+    rows = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("split"),
+                F.lit(end).alias("cutoff"),
+                F.coalesce(F.col("_bought") <= end, F.lit(False)).cast("long").alias(C.LABEL),
+                F.col(f"_in_{name}").alias("seen"),
+            )
+            for name, _, end in windows
+        )
+    )
+    return visitors.select(VISITOR, F.explode(rows).alias("x")).where("x.seen").select("x.split", "x.cutoff", VISITOR, f"x.{C.LABEL}")
+
+
+LABEL_BEFORE_CUTOFF_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS split, '{end}' AS cutoff, fullVisitorId,
+       CAST(COALESCE(BOOL_OR(totals.transactions > 0 AND totals.newVisits IS NULL AND date <= '{end}'), FALSE) AS BIGINT)
+       AS will_buy_on_return_visit
+FROM web_sessions GROUP BY fullVisitorId
+HAVING BOOL_OR(totals.newVisits = 1 AND date BETWEEN '{start}' AND '{end}')
+"""
+    for name, start, end in C.DEFAULT_WINDOWS
+)
+
+
 def _as_date(col: str):
     """yyyyMMdd text as a date; NULL when it is not a real date."""
     return F.try_to_timestamp(F.col(col), F.lit("yyyyMMdd")).cast("date")
@@ -481,7 +520,7 @@ class FeatureInputs:
     """Sessions and visitor labels of one data folder, each read once per job."""
 
     def __init__(self, spark: SparkSession, data_dir: str, fields=ALL_FIELDS):
-        self.sessions = read_sessions(spark, data_dir, fields, spread=True)
+        self.sessions = read_sessions(spark, data_dir, fields)
         self.labels = return_buyer_label(read_sessions(spark, data_dir, LABEL_FIELDS))
 
     def basic_rows(self, windows=BASIC_WINDOWS) -> DataFrame:
@@ -511,7 +550,7 @@ def run_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_checkout_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkout_progress(read_sessions(spark, data_dir, (VISITOR, "visitId", "hits.eCommerceAction.action_type"), spread=True))
+    return checkout_progress(read_sessions(spark, data_dir, (VISITOR, "visitId", "hits.eCommerceAction.action_type")))
 
 
 def run_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -553,3 +592,9 @@ def run_label_rate_by_first_channel(spark: SparkSession, data_dir: str) -> DataF
     sessions = read_sessions(spark, data_dir, (VISITOR, "channelGrouping", "totals.newVisits"))
     labels = return_buyer_label(read_sessions(spark, data_dir, LABEL_FIELDS))
     return label_rate_by_first_channel(sessions, labels)
+
+
+def run_label_before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return-buyer labels per window from purchases up to its last day."""
+    fields = (VISITOR, "date", "totals.transactions", "totals.newVisits")
+    return labels_before_cutoff(read_sessions(spark, data_dir, fields))

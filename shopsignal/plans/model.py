@@ -27,7 +27,7 @@ from shopsignal.plans.features import (
     SESSION_KEY,
     FeatureInputs,
 )
-from shopsignal.runtime import output_path, path_exists, source_tag
+from shopsignal.runtime import latest_version, new_version, output_path, publish, source_tag
 
 BASIC_MODEL = "classification_model"
 SESSION_MODEL = "classification_model_2"
@@ -94,34 +94,24 @@ def session_pipeline(max_iter: int = 300, tol: float = 1e-12) -> Pipeline:
     return Pipeline(stages=[prepare, impute, index, encode, assemble, _regression(max_iter, tol)])
 
 
-ROWS_PER_FIT_PARTITION = 500_000
-
-
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit on ``rows``; raises :class:`SingleClassError` when only one label value occurs.
 
     The rows are persisted for the iterative passes of the solver and
-    released afterwards.  Every solver iteration is one distributed pass, so
-    the rows are held in about one partition per ``ROWS_PER_FIT_PARTITION``
-    rows: many tiny partitions would cost more in task overhead than they do
-    work, while a large training set keeps all its parallelism.
+    released afterwards.  Every solver iteration is one distributed pass.
     """
     rows = rows.persist()
     try:
         n, positives = class_counts(rows, C.LABEL)
         if positives == 0 or positives == n:
             raise SingleClassError(f"training rows hold a single class ({positives} positives of {n})")
-        target = max(1, -(-n // ROWS_PER_FIT_PARTITION))
-        if rows.rdd.getNumPartitions() > target:
-            return pipeline.fit(rows.coalesce(target))
         return pipeline.fit(rows)
     finally:
         rows.unpersist()
 
 
-def model_weights(model: PipelineModel) -> DataFrame:
+def model_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Fitted weights as rows (term, level, weight); level is NULL for the intercept and numeric terms."""
-    spark = SparkSession.getActiveSession()
     regression = model.stages[-1]
     coefficients = regression.coefficients.toArray().tolist()
     rows = [("intercept", None, float(regression.intercept))]
@@ -139,15 +129,22 @@ def model_weights(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame([(t, w) for t, _, w in rows], "term string, weight double")
 
 
-def save_model(model: PipelineModel, root: str, name: str) -> str:
-    """Store (replacing) a fitted pipeline as ``root/name``."""
-    path = posixpath.join(root, name)
-    model.write().overwrite().save(path)
+def save_model(spark: SparkSession, model: PipelineModel, root: str, name: str) -> str:
+    """Store a fitted pipeline as the newest version of ``root/name``.
+
+    Every version has a folder of its own and counts only once it is complete,
+    so jobs that still read an earlier one are not disturbed.
+    """
+    path = new_version(posixpath.join(root, name))
+    model.write().save(path)
+    publish(spark, path)
     return path
 
 
-def load_model(root: str, name: str) -> PipelineModel:
-    return PipelineModel.load(posixpath.join(root, name))
+def load_model(spark: SparkSession, root: str, name: str) -> PipelineModel | None:
+    """The newest complete version of ``root/name``; None if there is none yet."""
+    path = latest_version(spark, posixpath.join(root, name))
+    return PipelineModel.load(path) if path else None
 
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
@@ -226,16 +223,16 @@ class Study:
 
     def train_basic(self) -> PipelineModel:
         model = fit(basic_pipeline(), self.basic("train"))
-        save_model(model, self.root, BASIC_MODEL)
+        save_model(self.spark, model, self.root, BASIC_MODEL)
         return model
 
     def train_session(self) -> PipelineModel:
         model = fit(session_pipeline(), self.session("train").drop("unique_session_id"))
-        save_model(model, self.root, SESSION_MODEL)
+        save_model(self.spark, model, self.root, SESSION_MODEL)
         return model
 
-    def load(self, name: str) -> PipelineModel:
-        return load_model(self.root, name)
+    def load(self, name: str) -> PipelineModel | None:
+        return load_model(self.spark, self.root, name)
 
     def evaluation_rows(self, basic_model: PipelineModel, session_model: PipelineModel, num_bins: int = 0):
         return [
@@ -249,19 +246,20 @@ class Study:
 
 def _stored_or_trained(study: Study, name: str) -> PipelineModel:
     """The stored model of that name, trained and stored first when there is none yet."""
-    if path_exists(study.spark, posixpath.join(study.root, name, "metadata")):
-        return study.load(name)
+    stored = study.load(name)
+    if stored is not None:
+        return stored
     return study.train_basic() if name == BASIC_MODEL else study.train_session()
 
 
 def run_train_basic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit model 1 on the training window, store it as ``classification_model`` and return its weights."""
-    return model_weights(Study(spark, data_dir).train_basic())
+    return model_weights(spark, Study(spark, data_dir).train_basic())
 
 
 def run_train_session_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit model 2 on the training window, store it as ``classification_model_2`` and return its weights."""
-    return model_weights(Study(spark, data_dir).train_session())
+    return model_weights(spark, Study(spark, data_dir).train_session())
 
 
 def _evaluate_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -294,9 +292,10 @@ def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_visitors(study: Study, model: PipelineModel) -> DataFrame:
     """Predictions of model 2 on the score window, written as a table and read back sorted by class."""
     predictions = predict(model, study.session("score"))
-    path = study.table_path("predictions")
-    predictions.write.mode("overwrite").parquet(path)
-    return study.spark.read.parquet(path).orderBy(F.col(f"predicted_{C.LABEL}").desc())
+    path = new_version(study.table_path("predictions"))
+    predictions.write.parquet(path)
+    # the session id spreads the two classes over all sort partitions
+    return study.spark.read.parquet(path).orderBy(F.col(f"predicted_{C.LABEL}").desc(), "unique_session_id")
 
 
 def run_score_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,8 +307,7 @@ def run_save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit model 2, store it, load it back and score the evaluate window with both."""
     study = Study(spark, data_dir)
     fitted = fit(session_pipeline(), study.session("train").drop("unique_session_id"))
-    save_model(fitted, study.root, SESSION_MODEL)
-    reloaded = study.load(SESSION_MODEL)
+    reloaded = PipelineModel.load(save_model(spark, fitted, study.root, SESSION_MODEL))
     rows = study.session("evaluate")
     first = with_probability(fitted, rows, "prob_fitted")
     both = with_probability(reloaded, first, "prob_reloaded")

@@ -32,7 +32,6 @@ from shopsignal.sources.tables import read_sessions, read_weights
 BASIC = "basic"
 SESSION = "session"
 TERMS = {BASIC: (BASIC_FEATURES, ()), SESSION: (NUMERIC_FEATURES, CATEGORICAL_FEATURES)}
-BROADCAST_LEVEL_LIMIT = 1_000_000
 ID = "unique_session_id"
 
 
@@ -45,7 +44,6 @@ def score_with_weights(
     weights: DataFrame,
     numeric=NUMERIC_FEATURES,
     categorical=CATEGORICAL_FEATURES,
-    broadcast_limit: int = BROADCAST_LEVEL_LIMIT,
 ) -> DataFrame:
     """``rows`` plus ``logit``, ``probability`` and ``predicted`` (1 when probability > 0.5).
 
@@ -74,13 +72,10 @@ def score_with_weights(
         levels = weights.where(F.col("term").isin(*categorical) & F.col("level").isNotNull()).select(
             "term", "level", "weight"
         )
-        small = levels.count() <= broadcast_limit
         for term in categorical:
             table = levels.where(F.col("term") == term).select(
                 F.col("level").alias(f"_level_{term}"), F.col("weight").alias(f"_w_{term}")
             )
-            if small:
-                table = F.broadcast(table)
             scored = scored.join(table, scored[term] == table[f"_level_{term}"], "left").drop(f"_level_{term}")
             logit = logit + F.coalesce(F.col(f"_w_{term}"), F.lit(0.0))
     probability = C.sigmoid(F.col("logit"))

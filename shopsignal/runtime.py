@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+PUBLISHED = "_PUBLISHED"  # marker file of a complete version folder
+
 # Settings this library is designed for.  Adaptive execution re-plans joins
 # and partition counts from runtime sizes, splits skewed shuffle partitions
 # (one visitor can hold a large share of all rows) and turns small join sides
@@ -61,12 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for written tables and stored models (``spark.sql.warehouse.dir``)."""
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:") :]
-        while root.startswith("//"):
-            root = root[1:]
-    return root
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -82,6 +81,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def new_version(path: str) -> str:
+    """A folder under ``path`` that no other run writes to; later ones have larger names."""
+    return posixpath.join(path, f"version-{time.time_ns():020d}-{uuid.uuid4().hex}")
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Mark a completely written version folder as ready to be read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(version, PUBLISHED))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest published version folder under ``path``; versions still being written don't count."""
+    if not path_exists(spark, path):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
+    versions = (posixpath.join(path, name) for name in names)
+    return next((v for v in versions if path_exists(spark, posixpath.join(v, PUBLISHED))), None)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the file system of the session."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and holds at least one file that is not a marker (``_*`` or ``.*``)."""
     if not path_exists(spark, path):

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ def study(spark, data_dir):
 
 def test_basic_model_weights_and_mean_law(spark, study):
     model = study.train_basic()
-    weights = {r["term"]: r["weight"] for r in M.model_weights(model).collect()}
+    weights = {r["term"]: r["weight"] for r in M.model_weights(spark, model).collect()}
     assert set(weights) == {"intercept", "bounces", "time_on_site"}
     rows = study.basic("train")
     scored = M.with_probability(model, rows)
@@ -39,7 +41,7 @@ def test_basic_model_weights_and_mean_law(spark, study):
 
 def test_session_model_mean_law_and_levels(spark, study):
     model = study.train_session()
-    weights = M.model_weights(model)
+    weights = M.model_weights(spark, model)
     assert weights.columns == ["term", "level", "weight"]
     countries = {r["level"] for r in weights.where(F.col("term") == "country").collect()}
     train_countries = {r["country"] for r in study.session("train").select("country").distinct().collect()}
@@ -105,3 +107,10 @@ def test_end_to_end(spark, data_dir):
     assert {r["model_name"] for r in out.collect()} == {M.BASIC_MODEL, M.SESSION_MODEL}
     # a re-run replaces the outputs
     assert S.run_propensity_end_to_end(spark, data_dir).count() == 2
+
+
+def test_overlapping_jobs_share_the_stored_model(spark, small_dir):
+    jobs = [M.run_train_basic_model, M.run_evaluate_basic_model, M.run_train_basic_model, M.run_evaluate_basic_model]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        counts = list(pool.map(lambda job: len(job(spark, small_dir).collect()), jobs))
+    assert counts == [3, 1, 3, 1]

@@ -65,7 +65,7 @@ def test_models_recover_the_signal(spark, planted):
     session = features.session_feature_rows(planted, labels).drop("_visitor")
     m1 = M.fit(M.basic_pipeline(), basic.where("split = 'train'").select("bounces", "time_on_site", LABEL))
     m2 = M.fit(M.session_pipeline(), session.where("split = 'train'").drop("split", "unique_session_id"))
-    w = {(r["term"], r["level"]): r["weight"] for r in M.model_weights(m2).collect()}
+    w = {(r["term"], r["level"]): r["weight"] for r in M.model_weights(spark, m2).collect()}
     assert w[("latest_ecommerce_progress", None)] == pytest.approx(0.8, abs=0.15)
     assert w[("time_on_site", None)] == pytest.approx(0.001, abs=0.0005)
     assert w[("deviceCategory", "mobile")] - w[("deviceCategory", "desktop")] == pytest.approx(-0.7, abs=0.3)
