@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from shopsignal.llm.tokens import ASCII_LOWER, LETTERS_DIGITS, SpanHasher, read_table, runs, slices
 
 FEATURE_BITS = 13
-LATENT = 64
+LATENT = 96
 SPARE = 16  # further random directions that make the decomposition accurate
 STRIDE, STEPS = 12, 2  # words between passages, and strides in a passage
 ITEM_STRIDE = 8
 SAMPLE_DOCUMENTS = 600  # documents the latent space is fitted on, chosen by a hash of their id
-COSINE = 0.42
+COSINE = 0.5
 COVERED = 0.6  # least share of an item's words in the common subsequence
 ANSWERED = 0.5  # least share of the answer's words near the match
 BLOCK_ITEMS = 2000
