@@ -61,6 +61,15 @@ def _strides(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[doc] + STRIDE * (np.arange(len(doc)) - before[doc]), doc
 
 
+def _stride_sums(vectors: np.ndarray, buckets: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of the word vectors of every stride; the last row of ``vectors`` is zero and fills short strides."""
+    parts = vectors[buckets[begins]]
+    for k in range(1, STRIDE):
+        at = begins + k
+        parts += vectors[np.where(at < ends, buckets[np.minimum(at, len(buckets) - 1)], len(vectors) - 1)]
+    return parts
+
+
 def _joined(parts: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Sums of ``STEPS`` strides in a row, fewer at a document's end."""
     out = parts.copy()
@@ -180,17 +189,18 @@ def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
             sizes.append(len(words))
     latent = np.ascontiguousarray(_unit(np.array(vectors, np.float32).reshape(-1, LATENT)).T)
     owners = np.array(owner, int)
+    padded = np.vstack([space.vectors, np.zeros((1, LATENT), np.float32)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for first, _, words, bounds, _ in _words(batch.column(1)):
                 begins, doc = _strides(bounds)
+                buckets, ends = _bucket(words), np.append(begins[1:], len(words))
                 for low in range(0, len(begins), 4096):
                     high = min(low + 4096, len(begins))
                     end = min(high + STEPS - 1, len(begins))
-                    stop = begins[end] if end < len(begins) else len(words)
-                    parts = np.add.reduceat(space.vectors[_bucket(words[begins[low] : stop])], begins[low:end] - begins[low], axis=0)
+                    parts = _stride_sums(padded, buckets, begins[low:end], ends[low:end])
                     near = _unit(_joined(parts, doc[low:end])[: high - low]) @ latent
                     for p, q in zip(*np.divmod(np.flatnonzero(near.ravel() >= COSINE), len(owners))):
                         rows.append((first + doc[low + p], int(begins[low + p]), owners[q], float(near[p, q]), bounds, words))
@@ -203,9 +213,11 @@ def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
                 d = int(np.searchsorted(bounds, at, "right")) - 1
                 low, high = max(int(bounds[d]), at - sizes[item]), min(int(bounds[d + 1]), at + STRIDE * STEPS + sizes[item])
                 region = words[low:high].tolist()
-                covered = common_length(masks[item], sizes[item], region) / sizes[item]
                 answered = len(answers[item].intersection(region)) / max(1, len(answers[item]))
-                if covered >= COVERED and answered >= ANSWERED:
+                if answered < ANSWERED:  # far cheaper to tell than the subsequence
+                    continue
+                covered = common_length(masks[item], sizes[item], region) / sizes[item]
+                if covered >= COVERED:
                     best[row, item] = max(best.get((row, item), (0, 0, 0)), (covered, answered, cosine))
             docs_of = batch.column(0).take(pa.array([r for r, _ in best], pa.int64()))
             yield pa.RecordBatch.from_arrays(
