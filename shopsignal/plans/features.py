@@ -10,11 +10,11 @@ a skewed visitor partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions import columns as C
-from shopsignal.operators.ranking import top_k
+from shopsignal.operators.ranking import global_rank, top_k
 from shopsignal.plans.explore import LABEL_FIELDS, return_buyer_label
 from shopsignal.sources.tables import read_sessions
 
@@ -264,8 +264,12 @@ def feature_encoding_stats(session_rows: DataFrame) -> DataFrame:
     """Vocabulary of each categorical feature in the train split, most frequent first (ties by value)."""
     pairs = _categorical_pairs(session_rows.where(F.col("split") == "train")).where(F.col("level").isNotNull())
     counts = pairs.groupBy("feature", "level").agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.partitionBy("feature").orderBy(F.col("rows").desc(), F.col("level").asc())
-    return counts.withColumn("level_index", (F.row_number().over(order) - 1).cast("long"))
+    # Numbered over all features at once, then from each feature's first level: no task holds a whole vocabulary.
+    ranked = global_rank(counts, [F.col("feature").asc(), F.col("rows").desc(), F.col("level").asc()], "_rank")
+    firsts = ranked.groupBy("feature").agg(F.min("_rank").alias("_first"))  # one row per feature
+    return ranked.join(F.broadcast(firsts), "feature").select(
+        "feature", "level", "rows", (F.col("_rank") - F.col("_first")).alias("level_index")
+    )
 
 
 _CATEGORICAL_PAIRS_SQL = " UNION ALL ".join(

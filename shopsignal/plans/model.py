@@ -207,13 +207,15 @@ class Study:
         self._session_rows = self.inputs.session_rows(windows)
 
     def persist_features(self) -> None:
-        """Keep both feature sets (first visits only, much smaller than the sessions) for repeated use."""
-        self._basic_rows = self._basic_rows.persist()
-        self._session_rows = self._session_rows.persist()
+        """Keep the labels and both feature sets (first visits only, much smaller than the sessions) for repeated use."""
+        self.inputs.labels = self.inputs.labels.persist()
+        self._basic_rows = self.inputs.basic_rows(self.windows[:2]).persist()
+        self._session_rows = self.inputs.session_rows(self.windows).persist()
 
     def release_features(self) -> None:
         self._basic_rows.unpersist()
         self._session_rows.unpersist()
+        self.inputs.labels.unpersist()
 
     def basic(self, split: str) -> DataFrame:
         return self._basic_rows.where(F.col("split") == split).select(*BASIC_FEATURES, C.LABEL)

@@ -40,7 +40,7 @@ FROM web_sessions GROUP BY fullVisitorId, visitId HAVING COUNT(*) >= 2
 def valid_action_code(code) -> F.Column:
     """Decimal digits only, value 0 to the largest known code."""
     return F.coalesce(
-        code.rlike(r"^[0-9]+$") & code.try_cast("bigint").between(0, C.MAX_ACTION_CODE), F.lit(False)
+        code.rlike(r"^[0-9]+\z") & code.try_cast("bigint").between(0, C.MAX_ACTION_CODE), F.lit(False)
     )
 
 
@@ -70,13 +70,11 @@ def late_export_report(sessions: DataFrame) -> DataFrame:
     landing_day = F.floor(F.unix_seconds("exported_at") / F.lit(86400)).cast("long")
     session_day = F.unix_date(F.try_to_timestamp(F.col("date"), F.lit("yyyyMMdd")).cast("date")).cast("long")
     rows = sessions.select(VISITOR, "visitId", "date", (landing_day - session_day).alias("lag_days"))
-    per_session = rows.groupBy("lag_days", VISITOR, "visitId").agg(
-        F.count(F.lit(1)).alias("_rows"), F.collect_set("date").alias("_dates")
-    )
-    return per_session.groupBy("lag_days").agg(
-        F.sum("_rows").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("sessions"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_dates")))).cast("long").alias("dates"),
+    # Distinct counts group by (lag, value) first, so a lag that holds nearly all sessions is spread over tasks.
+    return rows.groupBy("lag_days").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(VISITOR, "visitId")).alias("sessions"),
+        F.count_distinct("date").alias("dates"),
     )
 
 

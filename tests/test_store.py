@@ -116,6 +116,34 @@ def test_ingest_matches_python_parse(spark, data_dir):
         assert r["hit_count"] == (None if hits is None else len(hits))
 
 
+def test_lines_of_other_shapes_are_quarantined(spark):
+    good = {"fullVisitorId": "1", "visitId": 5, "date": "20170101", "channelGrouping": "Direct"}  # made up for the test
+    text = json.dumps(good)
+    nested = {"hits": [{"product": [{"v2ProductName": "Cap"}]}, {"product": None}], "customDimensions": [{"index": 1}]}
+    valid = [text, text + " \n", json.dumps(good | {"channelGrouping": None}), json.dumps(good | nested)]
+    invalid = [
+        json.dumps(good | {"fullVisitorId": 1}),
+        json.dumps(good | {"fullVisitorId": "1\n"}),
+        json.dumps(good | {"date": 20170101}),
+        json.dumps(good | {"visitId": "5"}),
+        json.dumps(good | {"channelGrouping": {"name": "Direct"}}),
+        json.dumps(good | {"trafficSource": {"source": 3}}),
+        json.dumps(good | {"hits": [{"product": [{"v2ProductName": 7}]}]}),
+        text + " x",
+        text + text,
+        f"[{text}]",
+        "null",
+        "",
+        None,
+    ]
+    rows = [("f", n, None, payload) for n, payload in enumerate(valid + invalid)]
+    lines = spark.createDataFrame(rows, "file_name string, line_number long, received_at timestamp, payload string")
+    flat, bad = X.ingest_exports(lines)
+    assert sorted(r["line_number"] for r in flat.collect()) == list(range(len(valid)))
+    reasons = {r["line_number"]: r["reason"] for r in bad.collect()}
+    assert sorted(reasons) == list(range(len(valid), len(rows))) and all(reasons.values())
+
+
 def test_upsert_keeps_latest_version(spark, data_dir):
     _, valid = _python_parse(data_dir)
     latest = {}
