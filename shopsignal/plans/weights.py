@@ -3,9 +3,8 @@
 A weight set holds an intercept, one weight (and optional NULL fill value) per
 numeric term, and one weight per categorical term and level.  Numeric weights
 are a handful of numbers fixed by the model's feature list and become
-literals of the scoring expression.  Level weights are joined on exact text;
-their table is broadcast only when its row count is under a bound, otherwise
-the join is left to the planner.
+literals of the scoring expression.  Level weights are joined on exact text,
+by the join that the planner picks from their size.
 """
 
 from __future__ import annotations
