@@ -23,6 +23,7 @@ VISITOR = "fullVisitorId"
 # Relative standard deviation of the distinct-count sketches: 2^16 registers,
 # so errors of 2% are more than four standard deviations away.
 DISTINCT_RSD = 0.004
+DAILY_RSD = 0.01  # two sketches for every date, so smaller ones; 5% is five standard deviations away
 QUANTILE_ACCURACY = 10000
 
 
@@ -36,7 +37,7 @@ def approx_conversion_rate(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     return est.withColumn("conversion_rate", C.percent(F.col("total_purchasers"), F.col("total_visitors")))
 
 
-def approx_distinct_visitors_by_day(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_visitors_by_day(sessions: DataFrame, rsd: float = DAILY_RSD) -> DataFrame:
     """Estimated distinct visitors and purchasers per date."""
     visitor = F.col(VISITOR)
     return sessions.groupBy("date").agg(

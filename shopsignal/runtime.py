@@ -111,16 +111,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and holds at least one file that is not a marker (``_*`` or ``.*``)."""
+    """Whether ``path`` holds at least one committed file.
+
+    Markers and what a stopped write left in a temporary folder don't count:
+    no part of a file's path below ``path`` may start with ``_`` or ``.``.
+    """
     if not path_exists(spark, path):
         return False
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    above = fs.getFileStatus(hadoop_path).getPath().depth()
     files = fs.listFiles(hadoop_path, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        below = files.next().getPath().toUri().getPath().split("/")[above + 1 :]
+        if not any(part.startswith(("_", ".")) for part in below):
             return True
     return False
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from shopsignal.runtime import has_data_files
 from shopsignal.sources import exports as X
 from shopsignal.sources import store as ST
 from shopsignal.sources.tables import read_export_lines, read_sessions
@@ -47,6 +48,17 @@ def test_validation_rules(spark):
     assert all(r is not None for r in reasons[1:])
 
 
+def test_files_of_a_stopped_write_are_no_data(spark, tmp_path):
+    root = tmp_path / "_store"
+    left = root / "_temporary" / "0" / "date=20170101"
+    left.mkdir(parents=True)
+    (left / "part-0.parquet").write_bytes(b"x")
+    assert not has_data_files(spark, str(root))
+    (root / "date=20170101").mkdir()
+    (root / "date=20170101" / "part-0.parquet").write_bytes(b"x")
+    assert has_data_files(spark, str(root))
+
+
 def test_incremental_load_survives_restarts(spark, data_dir, scratch_dir):
     sessions = read_sessions(spark, data_dir)
     paths = [posixpath.join(scratch_dir, p) for p in ("s", "q", "log")]
