@@ -25,7 +25,7 @@ LATENT = 96
 SPARE = 16  # further random directions that make the decomposition accurate
 STRIDE, STEPS = 12, 2  # words between passages, and strides in a passage
 ITEM_STRIDE = 8
-SAMPLE_DOCUMENTS = 600  # documents the latent space is fitted on, chosen by a hash of their id
+SUMMED_WORDS = 1 << 14  # words whose vectors are summed by bucket at once
 COSINE = 0.5
 COVERED = 0.6  # least share of an item's words in the common subsequence
 ANSWERED = 0.5  # least share of the answer's words near the match
@@ -97,37 +97,79 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log((1 + counts[0]) / (1 + counts[1:])) + 0.1
 
 
+def _lengths(buckets: np.ndarray, begins: np.ndarray, ends: np.ndarray, doc: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Euclidean length of the weighted word counts of the passage from every stride."""
+    at = np.repeat(np.arange(len(begins)), ends - begins)
+    keys = [(at << FEATURE_BITS) | buckets]
+    for k in range(1, STEPS):
+        inside = np.flatnonzero((at >= k) & (doc[at] == doc[np.maximum(at - k, 0)]))
+        keys.append(((at[inside] - k) << FEATURE_BITS) | buckets[inside])
+    found = np.sort(np.concatenate(keys))
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    weights = np.diff(np.append(first, len(found))) * idf[found[first] & (_FEATURES - 1)]
+    return np.sqrt(np.bincount(found[first] >> FEATURE_BITS, weights * weights, len(begins))) + 1e-9
+
+
+def _add_by_bucket(total: np.ndarray, buckets: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its bucket's; ``buckets`` ascend, and equal neighbours are summed in pairs until each is single."""
+    while True:
+        first = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        if len(first) == len(buckets):
+            break
+        even = np.flatnonzero((np.arange(len(buckets)) - np.repeat(first, np.diff(np.append(first, len(buckets))))) % 2 == 0)
+        paired = np.flatnonzero(np.append(buckets, -1)[even + 1] == buckets[even])
+        kept = rows[even]
+        kept[paired] += rows[even[paired] + 1]
+        buckets, rows = buckets[even], kept
+    total[buckets] += rows
+
+
+def _add_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for x in batch.column(0):
+            row = np.frombuffer(x.as_py(), np.float32)
+            total = row.astype(float) if total is None else total + row
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
+
+
 def fit_latent_space(docs: DataFrame) -> LatentSpace:
-    """Latent space of (doc_id, text): frequencies from all rows, directions from ``SAMPLE_DOCUMENTS`` of them."""
+    """Latent space of the passages of all rows of (doc_id, text)."""
     idf = _document_frequencies(docs)
-    chosen = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
-    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").repartition(6).persist()
 
     def product(basis: np.ndarray) -> np.ndarray:
-        """A^T A basis for the weighted passages A of the sample."""
+        """A^T A basis for the weighted passages A, each of length one."""
+        weighted = np.vstack([idf[:, None] * basis, np.zeros((1, basis.shape[1]))]).astype(np.float32)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(basis.shape, np.float32)
+            total = np.zeros(basis.shape)
             for batch in batches:
                 for _, _, words, bounds, _ in _words(batch.column(0)):
+                    if not len(words):
+                        continue
                     begins, doc = _strides(bounds)
-                    at = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(words))))
-                    for k in range(0, len(begins), 1000):
-                        low, high = np.searchsorted(at, [k, k + 1000])
-                        place = (at[low:high] - k) * _FEATURES + _bucket(words[low:high])
-                        rows = np.bincount(place, minlength=min(1000, len(begins) - k) * _FEATURES).reshape(-1, _FEATURES)
-                        rows = _joined((rows * idf).astype(np.float32), doc[k : k + 1000])
-                        rows /= np.linalg.norm(rows, axis=1, keepdims=True) + 1e-9
-                        total += rows.T @ (rows @ basis)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
-
-        parts = sample.mapInArrow(multiply, "total binary").toArrow()["total"]
+                    buckets, ends = _bucket(words), np.append(begins[1:], len(words))
+                    passages = _joined(_stride_sums(weighted, buckets, begins, ends), doc)
+                    passages /= (_lengths(buckets, begins, ends, doc, idf) ** 2)[:, None].astype(np.float32)
+                    strides = passages.copy()  # for each stride, the sum of the passages it is part of
+                    for k in range(1, STEPS):
+                        same = np.flatnonzero(doc[k:] == doc[:-k])
+                        strides[same + k] += passages[same]
+                    at = np.repeat(np.arange(len(begins)), ends - begins)
+                    for low in range(0, len(words), SUMMED_WORDS):
+                        part = buckets[low : low + SUMMED_WORDS]
+                        order = np.argsort(part.astype(np.uint16), kind="stable")
+                        _add_by_bucket(total, part[order], strides[at[low + order]])
+            yield pa.RecordBatch.from_arrays([pa.array([(idf[:, None] * total).astype(np.float32).tobytes()], pa.binary())], ["total"])
+
+        parts = docs.select("text").mapInArrow(multiply, "total binary")
+        parts = parts.repartition(8).mapInArrow(_add_matrices, parts.schema).toArrow()["total"]
         return sum((np.frombuffer(x.as_py(), np.float32).reshape(basis.shape).astype(float) for x in parts), np.zeros(basis.shape))
 
     start = np.random.default_rng(11).normal(size=(_FEATURES, LATENT + SPARE)).astype(np.float32)
     basis = np.linalg.qr(product(start))[0].astype(np.float32)
     values, turn = np.linalg.eigh(basis.T @ product(basis))
-    sample.unpersist()
     best = np.argsort(-values)[:LATENT]
     scale = np.sqrt(np.maximum(values[best], 1e-6 * max(values.max(), 1e-6)))
     return LatentSpace(idf, (idf[:, None] * (basis @ turn[:, best]) / scale).astype(np.float32))

@@ -1,8 +1,12 @@
 """Operators that compare documents with each other, against brute force."""
 
 import hashlib
+import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
 from shopsignal.llm import contamination, near_duplicates, repeats
 
@@ -69,6 +73,20 @@ def test_leaks_verbatim_and_reworded(spark, small_dir):
     assert len(found - wanted) <= 3
 
 
+def test_leaks_in_words_of_few_documents(spark):
+    """Made-up texts: one in its own vocabulary among many that share another."""
+    rng = random.Random(5)
+    usual = [f"w{k}" for k in range(300)]
+    texts = [" ".join(rng.choices(usual, k=60)) for _ in range(1500)]
+    rare = [f"q{k}z" for k in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts), (5000, " ".join(rare))], "doc_id long, text string")
+    space = contamination.fit_latent_space(docs)
+    words = next(contamination._words(pa.array([" ".join(rare)])))[2]
+    assert np.abs(space.vectors[contamination._bucket(words)]).max(1).min() > 0
+    items = spark.createDataFrame([(1, " ".join(rare[8:28]))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in contamination.find_leaks(docs, items, space).collect()] == [(5000, 1)]
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     n = odd_documents.count()
     groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(odd_documents).collect()}
