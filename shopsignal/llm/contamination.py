@@ -26,8 +26,8 @@ SPARE = 16  # further random directions that make the decomposition accurate
 STRIDE, STEPS = 12, 2  # words between passages, and strides in a passage
 ITEM_STRIDE = 8
 SUMMED_WORDS = 1 << 14  # words whose vectors are summed by bucket at once
-COSINE = 0.5
 COVERED = 0.6  # least share of an item's words in the common subsequence
+ALIGNED = 0.5  # least share of those words in one passage, however the item lies across passages
 ANSWERED = 0.5  # least share of the answer's words near the match
 BLOCK_ITEMS = 2000
 _FEATURES = 1 << FEATURE_BITS
@@ -179,6 +179,22 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / (np.linalg.norm(x, axis=1, keepdims=True) + np.float32(1e-9))
 
 
+def _codes(words: np.ndarray, begins: np.ndarray, ends: np.ndarray, filler: int) -> np.ndarray:
+    """Short codes of the words of every passage, (passages, words); ``filler`` stands after a passage's end."""
+    at = begins[:, None] + np.arange(STRIDE * STEPS)
+    codes = (words & np.uint64(0xFFFF)).astype(np.uint16) | np.uint16(2)  # 0 and 1 are left for fillers
+    return np.where(at < ends[:, None], codes[np.minimum(at, len(words) - 1)], np.uint16(filler))
+
+
+def _shared(passages: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How many words of each window are in the passage beside it, or more where codes coincide."""
+    out = np.zeros(len(passages), np.int64)
+    for low in range(0, len(passages), 2048):
+        a, b = passages[low : low + 2048], windows[low : low + 2048]
+        out[low : low + 2048] = (a[:, None, :] == b[:, :, None]).any(2).sum(1)
+    return out
+
+
 def common_length(item: dict[int, int], size: int, words: list[int]) -> int:
     """Length of the longest common subsequence, all of the item's positions at once in one whole number."""
     full = (1 << size) - 1
@@ -211,7 +227,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
 
 
 def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
-    ids, masks, answers, sizes, vectors, owner = [], [], [], [], [], []
+    ids, masks, answers, sizes, vectors, owner, lengths, windows = [], [], [], [], [], [], [], []
     for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
         for _, _, words, _, starts in _words(pa.array([text])):
             if not len(words):
@@ -225,12 +241,18 @@ def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
             begins = range(0, max(1, len(words) - STRIDE * STEPS + ITEM_STRIDE), ITEM_STRIDE)
             vectors += [space.vectors[_bucket(words[b : b + STRIDE * STEPS])].sum(0) for b in begins]
             owner += [len(ids)] * len(begins)
+            lengths += [min(STRIDE * STEPS, len(words) - b) for b in begins]
+            windows.append(_codes(words, np.array(begins), np.full(len(begins), len(words)), 0))
             ids.append(item_id)
             masks.append(mask)
             answers.append(answer)
             sizes.append(len(words))
     latent = np.ascontiguousarray(_unit(np.array(vectors, np.float32).reshape(-1, LATENT)).T)
     owners = np.array(owner, int)
+    # A passage with n of a window's m words has a cosine of about n / sqrt(m * its own words).
+    needed = ALIGNED * COVERED * np.array(lengths, float)
+    cosines = (needed / np.sqrt(np.maximum(lengths, 1) * np.float64(STRIDE * STEPS))).astype(np.float32)
+    window_codes = np.concatenate(windows) if windows else np.zeros((0, STRIDE * STEPS), np.uint16)
     padded = np.vstack([space.vectors, np.zeros((1, LATENT), np.float32)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,12 +261,15 @@ def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
             for first, _, words, bounds, _ in _words(batch.column(1)):
                 begins, doc = _strides(bounds)
                 buckets, ends = _bucket(words), np.append(begins[1:], len(words))
+                passages = _codes(words, begins, np.minimum(begins + STRIDE * STEPS, bounds[doc + 1]), 1) if len(words) else None
                 for low in range(0, len(begins), 4096):
                     high = min(low + 4096, len(begins))
                     end = min(high + STEPS - 1, len(begins))
                     parts = _stride_sums(padded, buckets, begins[low:end], ends[low:end])
                     near = _unit(_joined(parts, doc[low:end])[: high - low]) @ latent
-                    for p, q in zip(*np.divmod(np.flatnonzero(near.ravel() >= COSINE), len(owners))):
+                    close, window = np.nonzero(near >= cosines)
+                    held = _shared(passages[low + close], window_codes[window]) >= needed[window]
+                    for p, q in zip(close[held], window[held]):
                         rows.append((first + doc[low + p], int(begins[low + p]), owners[q], float(near[p, q]), bounds, words))
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             tried = set()

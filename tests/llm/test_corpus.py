@@ -87,6 +87,23 @@ def test_leaks_in_words_of_few_documents(spark):
     assert [(r.doc_id, r.item_id) for r in contamination.find_leaks(docs, items, space).collect()] == [(5000, 1)]
 
 
+def test_short_reworded_items_at_every_offset(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    items = spark.read.parquet(f"{small_dir}/benchmark.parquet")
+    space = contamination.fit_latent_space(docs)
+    short = sorted((r for r in items.collect() if len(r.text.split()) >= 15), key=lambda r: len(r.text.split()))[:8]
+    rows, wanted = [], set()
+    for n, item in enumerate(short):
+        words = item.text.split()
+        for offset in range(contamination.STRIDE):
+            # Every third word is replaced by a made-up one.
+            reworded = [f"x{k}y" if k % 3 == 1 else w for k, w in enumerate(words)]
+            rows.append((100 * n + offset, " ".join([f"a{k}b" for k in range(24 + offset)] + reworded + [f"c{k}d" for k in range(30)])))
+            wanted.add((100 * n + offset, item.item_id))
+    found = contamination.find_leaks(spark.createDataFrame(rows, docs.schema), items, space)
+    assert wanted <= {(r.doc_id, r.item_id) for r in found.collect()}
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     n = odd_documents.count()
     groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(odd_documents).collect()}
