@@ -23,7 +23,6 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 ROUNDS = 8
 PHRASE_BYTES = 24  # letters drawn from one language together
-LEAST_SHARE = 0.5
 
 
 def held_out(doc_id: Column | str) -> Column:
@@ -117,11 +116,13 @@ def shares(likely: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def predict_languages(docs: DataFrame, langs: list[str], grams: np.ndarray) -> DataFrame:
-    """(doc_id, lang_pred, score, languages) of every row of (doc_id, text).
+    """(doc_id, lang_pred, score, languages, explained) of every row of (doc_id, text).
 
     ``score`` is the share of the predicted language, ``languages`` the selected
     set, largest share first.  A null text, a text without letters, or a
     prediction without any learned language gives ``und`` with score 0.
+    ``explained`` is the mean log-probability of a letter's trigram under the
+    selected languages, above that of equally likely trigrams.
     """
     names = np.array([*langs, UNKNOWN], object)
 
@@ -129,9 +130,14 @@ def predict_languages(docs: DataFrame, langs: list[str], grams: np.ndarray) -> D
         for batch in batches:
             for first, stop, codes, begins, bounds in _trigrams(batch.column(1)):
                 n = stop - first
-                best, score, chosen = np.full(n, len(langs)), np.zeros(n), [[]] * n
+                best, score, chosen, explained = np.full(n, len(langs)), np.zeros(n), [[]] * n, np.zeros(n)
                 if langs and len(codes):
-                    share = shares(np.stack([np.add.reduceat(x[codes], begins) for x in grams]), bounds)
+                    likely = np.stack([np.add.reduceat(x[codes], begins) for x in grams])
+                    share = shares(likely, bounds)
+                    doc = np.repeat(np.arange(n), np.diff(bounds))
+                    fitted = np.where(share[:, doc] > 0.01, likely, -np.inf).max(0).astype(float)
+                    letters = np.bincount(doc, np.diff(np.append(begins, len(codes))), n)
+                    explained = np.where(letters > 0, np.bincount(doc, fitted, n) / np.maximum(letters, 1) + np.log(BUCKETS), 0.0)
                     known = batch.column(2).slice(first, n).to_numpy(zero_copy_only=False) & (share.sum(0) > 0)
                     best = np.where(known, share.argmax(0), len(langs))
                     score = np.where(known, np.clip(share.max(0), 0, 1), 0.0)
@@ -143,13 +149,14 @@ def predict_languages(docs: DataFrame, langs: list[str], grams: np.ndarray) -> D
                         pa.array(names[best], pa.string()),
                         pa.array(score.astype(float)),
                         pa.array(chosen, pa.list_(pa.string())),
+                        pa.array(explained),
                     ],
-                    ["doc_id", "lang_pred", "score", "languages"],
+                    ["doc_id", "lang_pred", "score", "languages", "explained"],
                 )
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lettered.alias("lettered")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double, languages array<string>"
+        predict, "doc_id long, lang_pred string, score double, languages array<string>, explained double"
     )
 
 
@@ -161,8 +168,11 @@ def run_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: Callable[[], tuple[list[str], np.ndarray]] | None = None) -> DataFrame:
-    """``docs`` without texts that are in no learned language: null, without letters, or without a main language."""
+    """``docs`` without texts that are in no learned language: null, without letters, or explained no better than by chance.
+
+    How many languages a text mixes doesn't matter.
+    """
     langs, grams = model() if model else fit_languages(docs.where(~held_out("doc_id")))
     found = predict_languages(docs, langs, grams)
-    gone = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SHARE)).select("doc_id").distinct()
+    gone = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("explained") <= 0)).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").where("text is not null").select(*docs.columns)
