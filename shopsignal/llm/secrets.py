@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,7 +37,8 @@ UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PLAIN = rf"(?i:{_NAMES})|AKIA|[0-9a-f]{{24}}"
 CODED = r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}"
-UNPACKED_BYTES = 8 << 20  # a compressed part that grows beyond this is read up to here, so that it can't exhaust memory
+PIECE_BYTES = 8 << 20  # compressed parts are unpacked and scanned in pieces of this size, so that they can't exhaust memory
+OVERLAP = 1 << 16  # characters that a piece shares with the one before, at least
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -48,6 +51,29 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _unpacked_texts(data: bytes) -> Iterator[str]:
+    """All text of a gzip or zlib stream in overlapping pieces, up to where it is damaged or not text.
+
+    An encoded part that a piece would cut is left to the next one, unless it fills the piece.
+    """
+    unpacker, decoder, kept = zlib.decompressobj(47), codecs.getincrementaldecoder("utf-8")(), ""
+    more = True
+    while more:
+        try:
+            unpacked = unpacker.decompress(data, PIECE_BYTES)
+            text = kept + decoder.decode(unpacked)
+        except (zlib.error, UnicodeDecodeError):
+            return
+        if len(text) > len(kept):
+            yield text
+        data = unpacker.unconsumed_tail
+        if unpacker.eof:
+            data, unpacker = unpacker.unused_data, zlib.decompressobj(47)
+        more = bool(data) or len(unpacked) == PIECE_BYTES  # a full piece may leave output behind without input
+        start = 1 + max(text.rfind(c, 0, max(0, len(text) - OVERLAP)) for c in " \t\r\n\"'")
+        kept = text[start:] if len(text) - start < PIECE_BYTES else text[-OVERLAP:]
+
+
 class Layer:
     """A text and, for each of its characters, the start and end in the original text."""
 
@@ -85,20 +111,15 @@ class Layer:
             except binascii.Error:
                 continue
             packed = data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and (data[0] << 8 | data[1]) % 31 == 0
+            first, last = m.start(), m.end() - 1
             if packed:
-                try:
-                    data = zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-                except zlib.error:
-                    packed = False
+                for text in _unpacked_texts(data):
+                    yield Layer(text, [self.starts[first]] * len(text), [self.ends[last]] * len(text))
             try:
-                text = data.decode("utf-8", "ignore" if packed and len(data) == UNPACKED_BYTES else "strict")
+                text = data.decode()
             except UnicodeDecodeError:
                 continue
-            if not text or sum(c.isprintable() or c in "\t\r\n" for c in text) < len(text):
-                continue
-            first, last = m.start(), m.end() - 1
-            if packed:
-                yield Layer(text, [self.starts[first]] * len(text), [self.ends[last]] * len(text))
+            if not text:
                 continue
             starts, ends, byte = [], [], 0
             for c in text:
@@ -133,18 +154,20 @@ def _unicode(run: str) -> list[tuple[str, int]]:
 
 def layered_spans(text: str) -> tuple[set[Span], int]:
     """Secrets in all layers of ``text``, as spans of ``text``, and the number of further layers."""
-    work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
+    work = [iter([Layer(text, range(len(text)), range(1, len(text) + 1))])]
     seen: set[bytes] = set()
     found: set[Span] = set()
     while work:
-        layer = work.pop()
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
         key = hashlib.sha256(f"{layer.starts[0] if layer.text else 0}:{layer.text}".encode("utf-8", "surrogatepass")).digest()
         if key in seen:
             continue
         seen.add(key)
         found.update((layer.starts[s], kind, layer.ends[e - 1]) for s, kind, e in base_spans(layer.text))
-        work += [x for x in (layer.unescaped(URL, _url), layer.unescaped(UNICODE, _unicode)) if x]
-        work += layer.unpacked()
+        work.append(chain((x for x in (layer.unescaped(URL, _url), layer.unescaped(UNICODE, _unicode)) if x), layer.unpacked()))
     return found, len(seen) - 1
 
 
