@@ -8,6 +8,10 @@ digest, so a licence is found only where all of its words are there.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +31,41 @@ _ISC_WARRANTY = (
     "PERFORMANCE OF THIS SOFTWARE."
 )
 
-# Licence id and text: full texts of short licences, and the usual notices of longer ones.
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of {owner} nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission.",
+)
+_BSD_WARRANTY = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT {holder} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+# Titles that may stand above a short licence; each is also known without any.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "BSD License", "New BSD License"),
+}
+
+# Licence id and text of short licences, and the usual notices of longer ones, whose full texts are in ``license_texts``.
 LICENSES = (
     (
         "MIT",
-        "MIT License\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n"
@@ -73,9 +107,37 @@ SPELLINGS = (
 )
 
 
+def _bsd_texts() -> list[tuple[str, str]]:
+    """Both licences with numbered and plain conditions and the usual names of the owner."""
+    out = []
+    for name, n in (("BSD-2-Clause", 2), ("BSD-3-Clause", 3)):
+        for owner in ("the copyright holder", "the copyright holders", "the author", "the organization")[: None if n == 3 else 1]:
+            for holder in ("HOLDER", "HOLDERS"):
+                for mark in ("{}. ", "* "):
+                    conditions = [mark.format(k + 1) + c.format(owner=owner) for k, c in enumerate(_BSD_CONDITIONS[:n])]
+                    out.append((name, "\n\n".join([_BSD_START, *conditions, _BSD_WARRANTY.format(holder=holder)])))
+    return out
+
+
+def license_table() -> list[tuple[str, str]]:
+    """(licence id, text) of notices and full texts, with their usual titles and with and without an appendix."""
+    out = []
+    for name, text in [*LICENSES, *_bsd_texts()]:
+        out.append((name, text))
+        if len(text) > 200:
+            out += [(name, f"{title}\n\n{text}") for title in TITLES[name]]
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda x: x.name):
+        text, name = file.read_text(encoding="utf-8"), file.name.removesuffix(".txt")
+        out.append((name, text))
+        if end := re.search(r"\n[ \t]*END OF TERMS AND CONDITIONS[ \t]*\n", text):
+            out += [(name, text[: end.start()]), (name, text[: end.end()])]
+    return out
+
+
 def canonical(text: Column) -> Column:
     """``text`` with folded case, punctuation, copyright lines and spellings; line breaks stay."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*copyright\b[^\n]*(?:©|\(c\)|\d{4})[^\n]*$", "")
+    text = F.regexp_replace(F.lower(text), r"(?m)^\W*copyright\b[^\n]*(?:©|\(c\)|\d{4}|[\[{<]yyyy[\]}>])[^\n]*$", "")
+    text = F.regexp_replace(text, r"(?m)^\W*all rights reserved\W*$", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(usual))
@@ -123,8 +185,8 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license_id, text) of the built-in licences."""
-    rows = [F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text")) for name, text in LICENSES]
-    return spark.range(1).select(F.explode(F.array(*rows)).alias("x")).select("x.*")
+    names, texts = zip(*license_table())
+    return spark.createDataFrame(pa.table({"license_id": names, "text": texts}))
 
 
 def run_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
