@@ -24,7 +24,7 @@ FREQUENT, RARE_GROUPS = 191, 64
 CLASSES = FREQUENT + RARE_GROUPS + 1  # the last one stands for "no word" at a text's ends
 WINDOW = (-2, -1, 1, 2)
 WIDTH = 24
-MASKED = 8  # every 8th word of a text is a training target
+MASKED = 8  # every 8th word is masked at a time, until each word has been a training target
 BLOCK = 8192
 RATE = 0.01
 FIRST_DOCUMENTS = 400  # documents the shared starting point of all tasks is trained on, chosen by a hash of their id
@@ -152,11 +152,12 @@ def _trained(docs: DataFrame, vocabulary: Vocabulary, start: WindowNetwork, pass
         for batch in batches:
             for _, _, words, bounds in _words(batch.column(0)):
                 classes = vocabulary.classes[words]
-                masked = slice(step % MASKED, None, MASKED)
-                pair = classes[masked], _contexts(classes, bounds)[masked]
-                learn(*pair)
-                if passes > 1:
-                    kept.append(pair)
+                around = _contexts(classes, bounds)
+                for offset in range(MASKED):
+                    pair = classes[offset::MASKED], around[offset::MASKED]
+                    learn(*pair)
+                    if passes > 1:
+                        kept.append(pair)
         for _ in range(passes - 1):
             for pair in kept:
                 learn(*pair)
@@ -187,7 +188,7 @@ def _average(trained: DataFrame, start: WindowNetwork) -> WindowNetwork:
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
-    """Network trained on masked words of all rows of (doc_id, text).
+    """Network trained on every word of all rows of (doc_id, text), masked in turn.
 
     A first network from a bounded set of documents is the common start of all
     tasks; each trains it on its own documents, and the mean is the result.
