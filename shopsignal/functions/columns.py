@@ -50,7 +50,7 @@ def null_as(col: str | Column, default) -> Column:
 
 def integer_code(text: Column) -> Column:
     """Text read as an integer (optional sign, digits only); NULL otherwise."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def hits_count() -> Column:

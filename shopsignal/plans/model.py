@@ -28,6 +28,7 @@ from shopsignal.plans.features import (
     FeatureInputs,
 )
 from shopsignal.runtime import latest_version, new_version, output_path, publish, source_tag
+from shopsignal.sources.versions import replace_table
 
 BASIC_MODEL = "classification_model"
 SESSION_MODEL = "classification_model_2"
@@ -292,12 +293,10 @@ def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_visitors(study: Study, model: PipelineModel) -> DataFrame:
-    """Predictions of model 2 on the score window, written as a table and read back sorted by class."""
-    predictions = predict(model, study.session("score"))
-    path = new_version(study.table_path("predictions"))
-    predictions.write.parquet(path)
+    """Predictions of model 2 on the score window, stored as the current ones and read back sorted by class."""
+    predictions = replace_table(predict(model, study.session("score")), study.table_path("predictions"))
     # the session id spreads the two classes over all sort partitions
-    return study.spark.read.parquet(path).orderBy(F.col(f"predicted_{C.LABEL}").desc(), "unique_session_id")
+    return predictions.orderBy(F.col(f"predicted_{C.LABEL}").desc(), "unique_session_id")
 
 
 def run_score_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions import columns as C
 from shopsignal.plans import model as M
 from shopsignal.plans import targeting as T
+from shopsignal.sources.versions import replace_table
 
 PROBS = f"predicted_{C.LABEL}_probs"
 
@@ -67,18 +68,15 @@ def propensity_study(
             ],
             STUDY_SCHEMA,
         ).transform(M.graded)
-        table.write.mode("overwrite").parquet(study.table_path("evaluation"))
+        evaluation = replace_table(table, study.table_path("evaluation"))
         predictions = M.score_new_visitors(study, session_model)
-        ranking = ranking_of_predictions(predictions)
-        ranking.write.mode("overwrite").parquet(study.table_path("ranking"))
-        ranking = spark.read.parquet(study.table_path("ranking"))
-        T.targeting_lift(ranking, percent).write.mode("overwrite").parquet(study.table_path("lift"))
-        longest_first_visits(study.inputs.sessions, study.inputs.labels, k).write.mode("overwrite").parquet(
-            study.table_path("longest_first_visits")
-        )
+        ranking = replace_table(ranking_of_predictions(predictions), study.table_path("ranking"))
+        replace_table(T.targeting_lift(ranking, percent), study.table_path("lift"))
+        preview = longest_first_visits(study.inputs.sessions, study.inputs.labels, k)
+        replace_table(preview, study.table_path("longest_first_visits"))
     finally:
         study.release_features()
-    return spark.read.parquet(study.table_path("evaluation"))
+    return evaluation
 
 
 def run_propensity_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,9 +81,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def new_version(path: str) -> str:
+def new_version(path: str, prefix: str = "version-") -> str:
     """A folder under ``path`` that no other run writes to; later ones have larger names."""
-    return posixpath.join(path, f"version-{time.time_ns():020d}-{uuid.uuid4().hex}")
+    return posixpath.join(path, f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex}")
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(folder)]
 
 
 def publish(spark: SparkSession, version: str) -> None:
@@ -94,12 +103,7 @@ def publish(spark: SparkSession, version: str) -> None:
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest published version folder under ``path``; versions still being written don't count."""
-    if not path_exists(spark, path):
-        return None
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
-    versions = (posixpath.join(path, name) for name in names)
+    versions = (posixpath.join(path, name) for name in sorted(folder_names(spark, path), reverse=True))
     return next((v for v in versions if path_exists(spark, posixpath.join(v, PUBLISHED))), None)
 
 
