@@ -72,6 +72,22 @@ def global_rank(
     return ranked.withColumn(rank_col, rank.cast("long")).drop("_part", "_offset", "_row_id")
 
 
+def running_total(df: DataFrame, order: Sequence[str], value: Column, total_col: str) -> DataFrame:
+    """Sum of ``value`` over all rows up to and including each one, in ascending ``order`` of the whole table.
+
+    ``order`` must tell all rows apart.  Ranges of rows are summed apart and
+    then start from the sum of the ranges before them, so that no key, however
+    frequent, has to fit one task.
+    """
+    ranged = materialize(df.withColumn("_value", value).repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    sums = ranged.groupBy("_part").agg(F.sum("_value").alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("_value").over(inside)).join(F.broadcast(offsets), "_part")
+    return local.withColumn(total_col, F.col("_offset") + F.col("_local")).drop("_part", "_value", "_local", "_offset")
+
+
 def decile_of(rank: Column, total: Column, buckets: int = 10) -> Column:
     """Bucket ``ceiling(buckets × rank / total)`` of a 1-based rank."""
     return F.ceil(F.lit(buckets) * rank / total).cast("long")

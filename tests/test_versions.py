@@ -22,7 +22,7 @@ def test_overlapping_runs_leave_one_current_table(spark, small_dir):
     assert store.read_store(spark, loaded).count() == counts[0]
     assert store.read_quarantine(spark, loaded).count() + counts[0] == read_sessions(spark, small_dir).count()
     assert current_table(spark, output_path(spark, "visitor_summary", source_tag(small_dir))).count() == counts[1]
-    assert current_table(spark, exports.merged_store_path(spark, small_dir), name="sessions").count() == counts[2]
+    assert exports.read_merged_store(spark, exports.merged_store_path(spark, small_dir)).count() == counts[2]
 
 
 def test_only_complete_versions_count(spark, scratch_dir):
