@@ -55,7 +55,8 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], weight: Column, counters:
         yield summary
 
     partial = data.mapInPandas(summarize, out_schema)
-    merged = partial.groupBy(*keys).agg(F.sum("_w").alias("_w"))
+    # Stored, as both the threshold and the result read them: at most ``counters`` keys a task.
+    merged = materialize(partial.groupBy(*keys).agg(F.sum("_w").alias("_w")))
     threshold_row = merged.orderBy(F.col("_w").desc()).limit(counters + 1).agg(
         F.count(F.lit(1)).alias("n"), F.min("_w").alias("w")
     ).first()

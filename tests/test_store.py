@@ -5,7 +5,9 @@ import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shopsignal import schema as S
 from shopsignal.runtime import has_data_files
 from shopsignal.sources import exports as X
 from shopsignal.sources import store as ST
@@ -180,11 +182,31 @@ def test_upsert_keeps_latest_version(spark, data_dir):
 
 
 def test_revision_report_fields(spark, data_dir):
-    out = X.run_export_revision_report(spark, data_dir).collect()
-    assert out, "the export feed revises some sessions"
-    for r in out:
-        assert r["changed_fields"] == sorted(r["changed_fields"]) and r["changed_fields"]
-        assert set(r["changed_fields"]) <= set(X.COMPARED_FIELDS)
+    """The report names the fields in which the last line of a session differs from its last stored row."""
+    latest, stored = {}, {}
+    for line, (session, received) in _python_parse(data_dir)[1].items():
+        key = (session["fullVisitorId"], session["visitId"], session["date"])
+        if key not in latest or (received, *line) > latest[key][0]:
+            latest[key] = (received, *line), session
+    for r in read_sessions(spark, data_dir).orderBy("exported_at").collect():
+        stored[r.fullVisitorId, r.visitId, r.date] = r.asDict(recursive=True)
+    expected = {}
+    for key in latest.keys() & stored.keys():
+        line = latest[key][1]
+        fields = [f.name for f in S.SESSION_FIELDS.fields if _shaped(line.get(f.name), f.dataType) != stored[key][f.name]]
+        if fields:
+            expected[key] = sorted(fields)
+    found = X.run_export_revision_report(spark, data_dir).collect()
+    assert {(r.fullVisitorId, r.visitId, r.date): r.changed_fields for r in found} == expected != {}
+
+
+def _shaped(value, kind):
+    """A JSON value with the fields that its declared type has."""
+    if value is None:
+        return None
+    if isinstance(kind, T.StructType):
+        return {f.name: _shaped(value.get(f.name), f.dataType) for f in kind.fields}
+    return [_shaped(v, kind.elementType) for v in value] if isinstance(kind, T.ArrayType) else value
 
 
 def test_resume_ingest_exactly_once(spark, data_dir, scratch_dir):
