@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal import schema as S
+from shopsignal.functions import columns as C
 from shopsignal.functions.columns import LABEL
 from shopsignal.plans import explore, features
 
@@ -88,3 +89,9 @@ def test_checkout_progress_is_the_maximum(sessions):
     rows = {r[0]: r[1] for r in features.checkout_progress(sessions).collect()}
     assert rows["001-10"] == 5 and rows["004-60"] == 1
     assert "004-50" not in rows
+
+
+def test_integer_codes(spark):
+    texts = ["5", "+5", "-5", "007", "5\n", " 5", "5.0", "", None, "99999999999999999999"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(C.integer_code(F.col("text"))).collect()
+    assert [r[0] for r in found] == [5, 5, -5, 7] + [None] * 6
