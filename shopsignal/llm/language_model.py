@@ -244,9 +244,9 @@ def _trained(encoded: DataFrame, start: WindowNetwork, passes: int) -> DataFrame
     return encoded.groupBy("block").applyInArrow(train, "total binary")
 
 
-def _average(trained: DataFrame, tasks: int, start: WindowNetwork) -> WindowNetwork:
+def _average(trained: DataFrame, blocks: int, start: WindowNetwork) -> WindowNetwork:
     """Mean of the trained networks by number of words; ``start`` if there were none to learn from."""
-    total = sum_arrays(trained, tasks, np.float64)
+    total = sum_arrays(trained, blocks, np.float64)
     return start if total is None or not total[-1] else WindowNetwork.from_flat(total[:-1] / total[-1])
 
 
@@ -265,7 +265,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
     blocks = -(-vocabulary.n_words // BLOCK_WORDS) or 1
     tasks = min(blocks, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks // 64))
     dealt = _encoded(docs, vocabulary).withColumn("block", F.pmod("key", F.lit(blocks))).repartition(tasks, "block")
-    return _average(_trained(dealt, start, 1), tasks, start)
+    return _average(_trained(dealt, start, 1), blocks, start)
 
 
 def score_documents(docs: DataFrame, vocabulary: Vocabulary, net: WindowNetwork) -> DataFrame:

@@ -16,12 +16,11 @@ def array_row(values: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([values.tobytes()], pa.binary())], ["total"])
 
 
-def sum_arrays(rows: DataFrame, tasks: int, dtype: type) -> np.ndarray | None:
+def sum_arrays(rows: DataFrame, count: int, dtype: type) -> np.ndarray | None:
     """Sum of the arrays of ``dtype`` in all rows of (total); None if there is no row.
 
-    Each task first adds up its own rows.  ``tasks``, about how many there are,
-    sets the number of further levels, so no task gets more than about
-    ``FAN_IN`` arrays however large the input is.
+    ``count``, about how many rows there are, sets the number of levels, so no
+    task gets more than about ``FAN_IN`` arrays however large the input is.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,9 +32,8 @@ def sum_arrays(rows: DataFrame, tasks: int, dtype: type) -> np.ndarray | None:
         if total is not None:
             yield array_row(total.astype(dtype))
 
-    rows = rows.mapInArrow(add, "total binary")
-    while tasks > 1:
-        tasks = -(-tasks // FAN_IN)
-        rows = rows.repartition(tasks).mapInArrow(add, "total binary")
+    while count > 1:
+        count = -(-count // FAN_IN)
+        rows = rows.repartition(count).mapInArrow(add, "total binary")
     parts = [np.frombuffer(x.as_py(), dtype).astype(float) for x in rows.toArrow()["total"]]
     return sum(parts[1:], parts[0]) if parts else None
