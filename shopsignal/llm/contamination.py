@@ -5,7 +5,8 @@ weighted by inverse document frequency.  A randomised singular value
 decomposition, computed over Spark tasks, maps passages to a short latent
 vector; passages close to an item by cosine are candidates.  A candidate is a
 leak if the longest common subsequence of words covers most of the item and its
-answer, the last sentence, is there as well.
+answer, the last sentence, is there as well.  Items of a few words count only
+where they are word for word.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ ITEM_STRIDE = 8
 SUMMED_WORDS = 1 << 14  # words whose vectors are summed by bucket at once
 COVERED = 0.6  # least share of an item's words in the common subsequence
 ALIGNED = 0.5  # least share of those words in one passage, however the item lies across passages
+WHOLE_WORDS = 12  # items with fewer words must be there word for word, as ordinary text holds most of their words by chance
 ANSWERED = 0.5  # least share of the answer's words near the match
 BLOCK_ITEMS = 2000
 _FEATURES = 1 << FEATURE_BITS
@@ -205,6 +207,11 @@ def common_length(item: dict[int, int], size: int, words: list[int]) -> int:
     return size - free.bit_count()
 
 
+def in_a_row(item: list[int], words: list[int]) -> bool:
+    """Whether ``words`` hold all of ``item`` without a gap."""
+    return any(words[k : k + len(item)] == item for k in range(len(words) - len(item) + 1))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None) -> DataFrame:
     """(doc_id, item_id, covered, answered, cosine), the best match of each leaked item in each document.
 
@@ -227,7 +234,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
 
 
 def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
-    ids, masks, answers, sizes, vectors, owner, lengths, windows = [], [], [], [], [], [], [], []
+    ids, masks, orders, answers, sizes, vectors, owner, lengths, windows = [], [], [], [], [], [], [], [], []
     for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
         for _, _, words, _, starts in _words(pa.array([text])):
             if not len(words):
@@ -245,6 +252,7 @@ def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
             windows.append(_codes(words, np.array(begins), np.full(len(begins), len(words)), 0))
             ids.append(item_id)
             masks.append(mask)
+            orders.append(words.tolist() if len(words) < WHOLE_WORDS else [])
             answers.append(answer)
             sizes.append(len(words))
     latent = np.ascontiguousarray(_unit(np.array(vectors, np.float32).reshape(-1, LATENT)).T)
@@ -284,6 +292,8 @@ def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
                 if answered < ANSWERED:  # far cheaper to tell than the subsequence
                     continue
                 covered = common_length(masks[item], sizes[item], region) / sizes[item]
+                if sizes[item] < WHOLE_WORDS and not (covered == 1 and in_a_row(orders[item], region)):
+                    continue
                 if covered >= COVERED:
                     best[row, item] = max(best.get((row, item), (0, 0, 0)), (covered, answered, cosine))
             docs_of = batch.column(0).take(pa.array([r for r, _ in best], pa.int64()))

@@ -37,6 +37,9 @@ UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PLAIN = rf"(?i:{_NAMES})|AKIA|[0-9a-f]{{24}}"
 CODED = r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}"
+HINT = re.compile(f"{PLAIN}|{CODED}")
+LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+PACKED = re.compile(r"H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")  # how gzip and zlib streams begin in base64
 PIECE_BYTES = 8 << 20  # compressed parts are unpacked and scanned in pieces of this size, so that they can't exhaust memory
 OVERLAP = 1 << 16  # characters that a piece shares with the one before, at least
 
@@ -74,6 +77,33 @@ def _unpacked_texts(data: bytes) -> Iterator[str]:
         kept = text[start:] if len(text) - start < PIECE_BYTES else text[-OVERLAP:]
 
 
+def _line_groups(text: str) -> Iterator[list[range]]:
+    """Base64 parts as the places of their lines: all are as long as the second one but for the first and last."""
+    for m in LINES.finditer(text):
+        lines: list[range] = []
+        for line in re.finditer(r"\S+", m[0]):
+            places = range(m.start() + line.start(), m.start() + line.end())
+            if lines and (len(places) > len(lines[-1]) or len(lines) > 1 and len(lines[-1]) != len(lines[1])):
+                yield lines
+                lines = []
+            lines.append(places)
+        yield lines
+
+
+def _decoded(code: str) -> bytes:
+    """Bytes of base64 without padding; a last character that stands for no whole byte is left out."""
+    code = code[: len(code) - (len(code) % 4 == 1)]
+    return base64.b64decode(code + "=" * (-len(code) % 4))
+
+
+def _unpacks(start: bytes) -> bool:
+    """Whether a gzip or zlib stream can begin like this; chance likenesses nearly always fail."""
+    try:
+        return bool(zlib.decompressobj(47).decompress(start))
+    except zlib.error:
+        return False
+
+
 class Layer:
     """A text and, for each of its characters, the start and end in the original text."""
 
@@ -128,6 +158,34 @@ class Layer:
                 ends.append(self.ends[min(last, first + ((byte + size) * 8 - 1) // 6)])
                 byte += size
             yield Layer(text, starts, ends)
+        yield from self.loosely_unpacked()
+
+    def loosely_unpacked(self) -> Iterator[Layer]:
+        """Layers of base64 that is broken into lines, follows other letters directly, or holds bytes that are not text.
+
+        Each part is decoded from its first four characters on, as one of them
+        begins a whole byte of what was encoded.  Only results that can hold a
+        secret or a further layer are returned.
+        """
+        for lines in _line_groups(self.text):
+            code = "".join(self.text[x.start : x.stop] for x in lines).rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
+            places: Sequence[int] = lines[0] if len(lines) == 1 else list(chain.from_iterable(lines))
+            for shift in range(4):
+                text = _decoded(code[shift:]).decode("utf-8", "surrogateescape")  # a byte that is not text becomes one character
+                if not HINT.search(text):
+                    continue
+                starts, ends, byte = [], [], 0
+                for c in text:
+                    size = 1 if "\udc80" <= c <= "\udcff" else len(c.encode())
+                    starts.append(self.starts[places[shift + byte * 8 // 6]])
+                    ends.append(self.ends[places[min(len(code) - 1, shift + ((byte + size) * 8 - 1) // 6)]])
+                    byte += size
+                yield Layer(text, starts, ends)
+            for m in PACKED.finditer(code):
+                if (m.start() or len(lines) > 1) and _unpacks(_decoded(code[m.start() : m.start() + 4096])):
+                    for text in _unpacked_texts(_decoded(code[m.start() :])):
+                        first, last = places[m.start()], places[len(code) - 1]
+                        yield Layer(text, [self.starts[first]] * len(text), [self.ends[last]] * len(text))
 
 
 def _url(run: str) -> list[tuple[str, int]]:

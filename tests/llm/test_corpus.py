@@ -104,6 +104,16 @@ def test_short_reworded_items_at_every_offset(spark, small_dir):
     assert wanted <= {(r.doc_id, r.item_id) for r in found.collect()}
 
 
+def test_items_of_few_words(spark, small_dir):
+    """Made-up item whose words ordinary texts hold by chance."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    rows = [(10_000, "They ask: who is he? Nobody knows."), (10_001, "He who is old is wise, is he not?")]
+    items = spark.createDataFrame([(1, "Who is he?")], "item_id long, text string")
+    found = contamination.find_leaks(docs.unionByName(spark.createDataFrame(rows, docs.schema)), items)
+    wanted = {d for d, t in _rows(spark, small_dir).items() if re.search(r"\bwho\W+is\W+he\b", t or "", re.IGNORECASE)}
+    assert {r.doc_id for r in found.collect()} == wanted | {10_000}
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     n = odd_documents.count()
     groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(odd_documents).collect()}
