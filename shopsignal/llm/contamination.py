@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.llm.sums import array_row, sum_arrays
 from shopsignal.llm.tokens import ASCII_LOWER, LETTERS_DIGITS, SpanHasher, read_table, runs, slices
 
 FEATURE_BITS = 13
@@ -81,7 +82,9 @@ def _joined(parts: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
-def _document_frequencies(docs: DataFrame) -> np.ndarray:
+def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Inverse document frequency of every word bucket, and the number of tasks that read ``docs``."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(_FEATURES, np.int64), 0
         for batch in batches:
@@ -91,12 +94,12 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
                 there[(doc << FEATURE_BITS) | _bucket(words)] = True
                 total += there.reshape(-1, _FEATURES).sum(0)
                 n += stop - first
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, _FEATURES)), pa.array(np.append(n, total))], ["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-2, _FEATURES)), pa.array(np.append([1, n], total))], ["bucket", "n"])
 
     rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(_FEATURES + 1)
-    counts[rows["bucket"].to_numpy() + 1] = rows["n"].to_numpy()
-    return np.log((1 + counts[0]) / (1 + counts[1:])) + 0.1
+    counts = np.zeros(_FEATURES + 2)
+    counts[rows["bucket"].to_numpy() + 2] = rows["n"].to_numpy()
+    return np.log((1 + counts[1]) / (1 + counts[2:])) + 0.1, int(counts[0])
 
 
 def _lengths(buckets: np.ndarray, begins: np.ndarray, ends: np.ndarray, doc: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -126,19 +129,9 @@ def _add_by_bucket(total: np.ndarray, buckets: np.ndarray, rows: np.ndarray) ->
     total[buckets] += rows
 
 
-def _add_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for batch in batches:
-        for x in batch.column(0):
-            row = np.frombuffer(x.as_py(), np.float32)
-            total = row.astype(float) if total is None else total + row
-    if total is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
-
-
 def fit_latent_space(docs: DataFrame) -> LatentSpace:
     """Latent space of the passages of all rows of (doc_id, text)."""
-    idf = _document_frequencies(docs)
+    idf, tasks = _document_frequencies(docs)
 
     def product(basis: np.ndarray) -> np.ndarray:
         """A^T A basis for the weighted passages A, each of length one."""
@@ -163,18 +156,21 @@ def fit_latent_space(docs: DataFrame) -> LatentSpace:
                         part = buckets[low : low + SUMMED_WORDS]
                         order = np.argsort(part.astype(np.uint16), kind="stable")
                         _add_by_bucket(total, part[order], strides[at[low + order]])
-            yield pa.RecordBatch.from_arrays([pa.array([(idf[:, None] * total).astype(np.float32).tobytes()], pa.binary())], ["total"])
-
-        parts = docs.select("text").mapInArrow(multiply, "total binary")
-        parts = parts.repartition(8).mapInArrow(_add_matrices, parts.schema).toArrow()["total"]
-        return sum((np.frombuffer(x.as_py(), np.float32).reshape(basis.shape).astype(float) for x in parts), np.zeros(basis.shape))
-
-    start = np.random.default_rng(11).normal(size=(_FEATURES, LATENT + SPARE)).astype(np.float32)
-    basis = np.linalg.qr(product(start))[0].astype(np.float32)
-    values, turn = np.linalg.eigh(basis.T @ product(basis))
-    best = np.argsort(-values)[:LATENT]
-    scale = np.sqrt(np.maximum(values[best], 1e-6 * max(values.max(), 1e-6)))
-    return LatentSpace(idf, (idf[:, None] * (basis @ turn[:, best]) / scale).astype(np.float32))
+            yield array_row((idf[:, None] * total).astype(np.float32))
+
+        total = sum_arrays(docs.select("text").mapInArrow(multiply, "total binary"), tasks, np.float32)
+        return np.zeros(basis.shape) if total is None else total.reshape(basis.shape)
+
+    # With the product P = A^T A S for random directions S, A^T A is close to P (S^T P)^-1 P^T: one pass is enough.
+    start = np.linalg.qr(np.random.default_rng(11).normal(size=(_FEATURES, LATENT + SPARE)))[0].astype(np.float32)
+    found = product(start)
+    shift = max(1e-5 * np.linalg.norm(found), 1e-9)  # keeps the factorisation below stable; taken off the values again
+    found += shift * start
+    inner = start.T.astype(float) @ found
+    basis, roots, _ = np.linalg.svd(np.linalg.solve(np.linalg.cholesky((inner + inner.T) / 2), found.T).T, full_matrices=False)
+    values = np.maximum(roots**2 - shift, 0)[:LATENT]
+    scale = np.sqrt(np.maximum(values, 1e-6 * max(values.max(), 1e-6)))
+    return LatentSpace(idf, (idf[:, None] * basis[:, :LATENT] / scale).astype(np.float32))
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
