@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 
@@ -8,3 +10,9 @@ def odd_documents(spark):
     texts = [None, "", " \n", "12 34", "one two three four five six", "one two three four five six", "x" * 30_000, "é ü 漢字 😀"]
     rows = [(k, t, 0.5, 1, "a") for k, t in enumerate(texts)]
     return spark.createDataFrame([*rows, rows[4]], schema)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small tables with nulls and repeated rows."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

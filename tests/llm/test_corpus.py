@@ -131,3 +131,19 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir).collect()
     kept = near_duplicates.run_near_duplicates(spark, small_dir).where("kept").count()
     assert 0.9 * kept <= len(out) <= kept and all(r.restored for r in out)
+
+
+def test_stage_report_adds_up(spark, odd_dir):
+    table = spark.read.parquet(f"{odd_dir}/documents.parquet").select("source", "text").collect()
+    rows = corpus_pipeline.run_stage_report(spark, odd_dir).collect()
+    for source in {r.source for r in table}:
+        own = [r for r in rows if r.source == source]
+        texts = [r.text or "" for r in table if r.source == source]
+        assert sorted(r.stage_number for r in own) == [1, 2, 3, 4, 5]
+        assert (sum(r.documents for r in own), sum(r.characters for r in own)) == (len(texts), sum(map(len, texts)))
+        assert all((r.reason is None) == (r.stage == "kept" or r.documents == r.characters == 0) for r in own)
+    # Secrets are cut out of documents that stay; copies are dropped with their whole text.
+    gone = {name: [r for r in rows if r.stage == name] for name in ("near-duplicates", "secrets")}
+    assert sum(r.documents for r in gone["secrets"]) == 0
+    assert all(r.characters > 0 for r in gone["near-duplicates"] if r.documents)
+    assert sum(r.documents for r in gone["near-duplicates"]) > 0
