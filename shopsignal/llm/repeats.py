@@ -5,11 +5,11 @@
    whose anchor several documents share can repeat.
 2. Those windows are cut into pieces of one anchor each and meet by anchor.
    Equal pieces are joined first; one stands for all.
-3. The remaining pieces get a run-length index: their suffixes in order, the
-   Burrows-Wheeler transform reduced to its runs, and match lengths compared at
-   run ends only.  Streaming over the text from sample to sample yields every
-   position's match length, and matches of 50 bytes or more lead to the
-   smallest document that holds them.
+3. The remaining pieces in which the hash of some window repeats get a
+   run-length index: their suffixes in order, the Burrows-Wheeler transform
+   reduced to its runs, and match lengths compared at run ends only.  Streaming
+   over the text from sample to sample yields every position's match length,
+   and matches of 50 bytes or more lead to the smallest document that holds them.
 4. Marked windows are merged per document and cut out.
 """
 
@@ -212,6 +212,20 @@ def match_lengths(data: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.n
     return ends[np.searchsorted(at, np.arange(n))] - np.arange(n)
 
 
+def repeating_pieces(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each of the joined pieces has a window whose hash occurs again, in it or in another piece."""
+    ends = np.cumsum(sizes)
+    windows = np.maximum(sizes - LENGTH + 1, 0)
+    piece = np.repeat(np.arange(len(sizes)), windows)
+    at = np.arange(len(piece)) + np.repeat(ends - sizes - np.cumsum(windows) + windows, windows)
+    hashes = SpanHasher(data)(at, at + LENGTH)
+    ordered = np.sort(hashes)
+    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    out = np.zeros(len(sizes), bool)
+    out[piece[np.isin(hashes, again)]] = True
+    return out
+
+
 def earliest_documents(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each position of the joined pieces, the smallest document with its next ``LENGTH`` bytes."""
     ends = np.cumsum(sizes)
@@ -248,6 +262,10 @@ def _marks(table: pa.Table) -> pa.Table:
         sizes = size[distinct].astype(np.int64)
         before = np.cumsum(sizes) - sizes
         text = data[np.arange(sizes.sum()) + np.repeat(begin[distinct] - before, sizes)]
+        again = repeating_pieces(text, sizes)
+        text, distinct, sizes = text[np.repeat(again, sizes)], distinct[again], sizes[again]
+        before = np.cumsum(sizes) - sizes
+    if len(distinct):
         earliest = earliest_documents(text, sizes, doc[distinct])
         inside = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text)) >= LENGTH
         hit = inside & (earliest < np.repeat(doc[distinct], sizes))

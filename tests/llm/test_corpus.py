@@ -147,3 +147,11 @@ def test_stage_report_adds_up(spark, odd_dir):
     assert sum(r.documents for r in gone["secrets"]) == 0
     assert all(r.characters > 0 for r in gone["near-duplicates"] if r.documents)
     assert sum(r.documents for r in gone["near-duplicates"]) > 0
+
+
+def test_pieces_with_repeated_windows():
+    # Made-up bytes: the second and third piece share 50 bytes, the first only 49, and the last is too short for a window.
+    common = bytes(range(50))
+    parts = [common[1:] + b"a" * 3, b"b" + common, common + b"c", b"d" * 20]
+    again = repeats.repeating_pieces(np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts]))
+    assert again.tolist() == [False, True, True, False]
