@@ -5,8 +5,8 @@
   summaries are merged by key and cut back to ``counters`` keys once more.
   Every estimate is a lower bound of the exact weight, low by at most
   ``total / (counters + 1)``.
-- :func:`resample_weights`: exact same-size resampling with replacement for
-  bootstrap estimates, drawn per partition with seeded generators.
+- :func:`resampled_auc`: ROC AUCs of same-size resamples drawn with
+  replacement, all resamples in one pass over the sorted scores.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,69 +67,59 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], weight: Column, counters:
     return merged.where(F.col("_w") > threshold).withColumn("_w", F.col("_w") - F.lit(threshold))
 
 
-def resample_weights(
-    df: DataFrame, keys: Sequence[str], resamples: int, seed: int = 17
-) -> DataFrame:
-    """Exact with-replacement resamples of all rows of ``df``, each as large as ``df``.
+def resampled_auc(scored: DataFrame, score_col: str, label_col: str, resamples: int, seed: int = 17) -> DataFrame:
+    """(``resample``, ``auc``) of same-size resamples of all rows of ``scored``, drawn with replacement.
 
-    Returns (``_b``, keys..., ``_w``): in resample ``_b`` the rows with those
-    key values were drawn ``_w`` times in total.  The draw is a multinomial
-    of N over N rows, split exactly in stages: the driver splits each
-    resample's N draws over the partitions (one count per partition and
-    resample), each partition splits its share over its Arrow batches with
-    conditional binomials and over its rows with a multinomial.  Rows are
-    checkpointed first, so partition contents, and with the seeded
-    generators the draws, are the same when a task is retried.
+    Label 1 is positive, every other value negative; ``auc`` is NULL where a
+    resample lacks a class, and a NULL score ranks lowest.
+
+    Rows are counted per score and sorted once; each task then keeps all
+    resamples side by side while it reads its range of scores, so the shuffle
+    does not grow with their number and no task sorts a whole resample.  The
+    draw is a multinomial of N over N rows, split exactly in stages: the driver
+    splits each resample over the partitions, each partition over its Arrow
+    batches, each batch over its scores.  The sorted counts are checkpointed, so
+    a retried task draws the same again.
     """
-    keys = list(keys)
-    out_schema = T.StructType(
-        [T.StructField("_b", T.LongType())] + [df.schema[k] for k in keys] + [T.StructField("_w", T.LongType())]
+    positive = F.coalesce(F.col(label_col) == 1, F.lit(False))
+    counts = scored.groupBy(F.col(score_col).cast("double").alias("score")).agg(
+        F.count_if(~positive).alias("negatives"), F.count_if(positive).alias("positives")
     )
-    rows = materialize(df.select(*keys).withColumn("_part", F.spark_partition_id()))
-    sizes = {r["_part"]: r["n"] for r in rows.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = sorted(sizes)
+    rows = materialize(counts.orderBy("score").select(F.spark_partition_id().alias("part"), "negatives", "positives"))
+    sizes = {r["part"]: r["n"] for r in rows.groupBy("part").agg(F.sum(F.col("negatives") + F.col("positives")).alias("n")).collect()}
     total = sum(sizes.values())
-    if total == 0:
-        return df.sparkSession.createDataFrame([], out_schema)
-    rng = np.random.default_rng(seed)
-    share = np.array([sizes[p] for p in parts], dtype=float) / total
-    per_part = rng.multinomial(total, share, size=resamples)  # resamples x partitions, bounded by the partition count
-    draws = {p: per_part[:, j].tolist() for j, p in enumerate(parts)}
-    draws_bc = df.sparkSession.sparkContext.broadcast(draws)
-    sizes_bc = df.sparkSession.sparkContext.broadcast(sizes)
-
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        remaining_draws = None
-        remaining_rows = None
-        gen = None
+    share = np.array([n / total for n in sizes.values()])
+    dealt = np.random.default_rng(seed).multinomial(total, share, size=resamples) if total else np.zeros((resamples, 0), int)
+    draws = dict(zip(sizes, dealt.T))  # resamples x partitions, bounded by the partition count
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = None
+        negatives = positives = wins = np.zeros(resamples)
         for batch in batches:
-            if batch.empty:
+            if not batch.num_rows:
                 continue
-            part = int(batch["_part"].iloc[0])
-            if gen is None:
-                gen = np.random.default_rng([seed, part])
-                remaining_draws = np.array(draws_bc.value[part], dtype=np.int64)
-                remaining_rows = sizes_bc.value[part]
-            r = len(batch)
-            if r >= remaining_rows:
-                here = remaining_draws
-            else:
-                here = gen.binomial(remaining_draws, r / remaining_rows)
-            remaining_draws = remaining_draws - here
-            remaining_rows -= r
-            uniform = np.full(r, 1.0 / r)
-            frames = []
-            for b, k in enumerate(here):
-                if k == 0:
-                    continue
-                w = gen.multinomial(int(k), uniform)
-                hit = w > 0
-                chosen = batch.loc[hit, keys].copy()
-                chosen["_w"] = w[hit]
-                grouped = chosen.groupby(keys, dropna=False, sort=False, as_index=False)["_w"].sum()
-                grouped.insert(0, "_b", b)
-                frames.append(grouped)
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
-
-    return rows.mapInPandas(draw, out_schema).groupBy("_b", *keys).agg(F.sum("_w").alias("_w"))
+            if part is None:
+                part = batch.column(0)[0].as_py()
+                generator, open_draws, open_rows = np.random.default_rng([seed, part]), draws[part], sizes[part]
+            held = np.concatenate([batch.column(1).to_numpy(), batch.column(2).to_numpy()])
+            size = int(held.sum())
+            here = open_draws if size >= open_rows else generator.binomial(open_draws, size / open_rows)
+            open_draws, open_rows = open_draws - here, open_rows - size
+            drawn = np.zeros((resamples, len(held)))
+            drawn[:, held > 0] = generator.multinomial(here, held[held > 0] / size)
+            negative, positive = np.split(drawn, 2, axis=1)
+            below = negatives[:, None] + np.cumsum(negative, axis=1) - negative
+            wins = wins + (positive * (below + negative / 2)).sum(1)
+            negatives, positives = negatives + negative.sum(1), positives + positive.sum(1)
+        if part is not None:
+            columns = [np.arange(resamples), np.full(resamples, part), negatives, positives, wins]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["resample", "part", "negatives", "positives", "wins"])
+
+    parts = rows.mapInArrow(draw, "resample long, part long, negatives double, positives double, wins double")
+    # One row per partition of scores: positives also win over the negatives of all lower partitions.
+    lower = Window.partitionBy("resample").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        parts.withColumn("wins", F.col("wins") + F.col("positives") * F.coalesce(F.sum("negatives").over(lower), F.lit(0.0)))
+        .groupBy("resample")
+        .agg(F.try_divide(F.sum("wins"), F.sum("positives") * F.sum("negatives")).alias("auc"))
+    )

@@ -8,12 +8,12 @@ map-side, so memory per task stays bounded whatever the key skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions import columns as C
 from shopsignal.operators.auc import class_counts, roc_auc
-from shopsignal.operators.sketches import heavy_hitters, resample_weights
+from shopsignal.operators.sketches import heavy_hitters, resampled_auc
 from shopsignal.operators.unnest import explode_products
 from shopsignal.plans.explore import CONVERSION_FIELDS
 from shopsignal.plans.weights import WeightedScores
@@ -81,32 +81,10 @@ def approx_top_products(sessions: DataFrame, k: int = 20, counters: int = 4000)
 def bootstrap_auc(
     scored: DataFrame, score_col: str, label_col: str, resamples: int = 200, level: float = 0.95, seed: int = 17
 ) -> tuple[float | None, float | None]:
-    """(low, high) percentiles of the ROC AUC over same-size resamples of ``scored`` drawn with replacement.
-
-    Every resample's AUC follows from its draw counts per (score, label):
-    positive weight times (negative weight below the score + half the
-    negative weight at it), over positive times negative totals.
-    """
-    points = scored.select(F.col(score_col).cast("double").alias("_s"), F.col(label_col).cast("long").alias("_y"))
-    drawn = resample_weights(points, ["_s", "_y"], resamples, seed)
-    per_score = drawn.groupBy("_b", "_s").agg(
-        F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0)).alias("_pos"),
-        F.sum(F.when(F.col("_y") == 1, 0).otherwise(F.col("_w"))).alias("_neg"),
-    )
-    below = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    terms = per_score.select(
-        "_b", "_pos", "_neg", F.coalesce(F.sum("_neg").over(below), F.lit(0)).alias("_neg_below")
-    )
-    per_resample = terms.groupBy("_b").agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_wins"),
-        F.sum("_pos").alias("_p"),
-        F.sum("_neg").alias("_n"),
-    )
-    aucs = per_resample.select(F.try_divide(F.col("_wins"), F.col("_p") * F.col("_n")).alias("_auc")).where(
-        F.col("_auc").isNotNull()
-    )
+    """(low, high) percentiles of the ROC AUC over same-size resamples of ``scored`` drawn with replacement."""
+    aucs = resampled_auc(scored, score_col, label_col, resamples, seed).where("auc IS NOT NULL")
     tail = (1 - level) / 2
-    row = aucs.agg(F.percentile("_auc", [tail, 1 - tail]).alias("_q")).first()
+    row = aucs.agg(F.percentile("auc", [tail, 1 - tail]).alias("_q")).first()
     if row["_q"] is None:
         return None, None
     return float(row["_q"][0]), float(row["_q"][1])

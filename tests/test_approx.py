@@ -1,7 +1,7 @@
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from shopsignal.operators.sketches import resample_weights
+from shopsignal.operators.sketches import resampled_auc
 from shopsignal.plans import approx as AP
 from shopsignal.plans import explore as X
 from tests.oracle import rows_of_sql
@@ -62,14 +62,50 @@ def test_top_products_within_error(spark, data_dir):
             assert key in listed
 
 
-def test_resamples_keep_the_size(spark):
-    df = spark.range(3000).select((F.col("id") % 41).alias("k")).repartition(4)
-    drawn = resample_weights(df, ["k"], 30)
-    sizes = {r["_b"]: r["n"] for r in drawn.groupBy("_b").agg(F.sum("_w").alias("n")).collect()}
-    assert set(sizes) == set(range(30)) and set(sizes.values()) == {3000}
-    # every key is drawn about as often as it occurs (41 keys, ~73 rows each)
-    mean = drawn.groupBy("k").agg((F.sum("_w") / 30).alias("m")).collect()
-    assert all(60 <= r["m"] <= 87 for r in mean)
+def _scored(spark, rows):
+    return spark.createDataFrame(rows, "score double, label int").repartition(4)
+
+
+@pytest.mark.parametrize("batch", ["10000", "7"])
+def test_resampled_auc_of_known_orders(spark, batch):
+    """Separated classes give 1, reversed ones 0 and equal scores one half in every resample, across partitions and batches."""
+    rows = [(k / 400, int(k >= 150)) for k in range(400)]
+    cases = [(rows, 1.0), ([(-s, y) for s, y in rows], 0.0), ([(0.5, y) for _, y in rows], 0.5)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for case, auc in cases:
+            out = resampled_auc(_scored(spark, case), "score", "label", 20).collect()
+            assert sorted(r["resample"] for r in out) == list(range(20))
+            assert {r["auc"] for r in out} == {auc}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_resampled_auc_spreads_like_drawn_rows(spark):
+    """Mean and spread equal those of resamples that draw single rows and compare all their pairs."""
+    rng = np.random.default_rng(3)
+    label = (rng.random(300) < 0.3).astype(int)
+    score = np.round(rng.normal(label * 0.8, 1), 1)  # with ties
+    want = []
+    for _ in range(600):
+        at = rng.integers(0, 300, 300)
+        high, low = score[at][label[at] == 1][:, None], score[at][label[at] == 0][None, :]
+        want.append(((high > low) + 0.5 * (high == low)).mean())
+    rows = list(zip(score.tolist(), label.tolist()))
+    got = [r["auc"] for r in resampled_auc(_scored(spark, rows), "score", "label", 600).collect()]
+    assert abs(np.mean(got) - np.mean(want)) < 0.01
+    assert 0.85 < np.std(got) / np.std(want) < 1.18
+
+
+def test_resampled_auc_without_a_class(spark):
+    only = resampled_auc(_scored(spark, [(0.1, 0), (0.2, 0)]), "score", "label", 5).collect()
+    assert len(only) == 5 and all(r["auc"] is None for r in only)
+    none = _scored(spark, [(0.1, 0)]).where("score > 1")
+    assert resampled_auc(none, "score", "label", 5).count() == 0
+    assert AP.bootstrap_auc(none, "score", "label", 5) == (None, None)
 
 
 def test_bootstrap_interval(spark, data_dir):
