@@ -170,9 +170,12 @@ def run_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame, model: Callable[[], tuple[list[str], np.ndarray]] | None = None) -> DataFrame:
     """``docs`` without texts that are in no learned language: null, without letters, or explained no better than by chance.
 
-    How many languages a text mixes doesn't matter.
+    How many languages a text mixes doesn't matter.  Without any labelled text
+    no language is known to reject others by, and all documents stay.
     """
     langs, grams = model() if model else fit_languages(docs.where(~held_out("doc_id")))
+    if not langs:
+        return docs
     found = predict_languages(docs, langs, grams)
     gone = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("explained") <= 0)).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").where("text is not null").select(*docs.columns)

@@ -184,7 +184,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller id."""
+    """``docs`` without the near-duplicates of a document with a smaller id.
+
+    ``doc_id`` is expected to be unique: rows that share one stay or go together.
+    """
     gone = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
