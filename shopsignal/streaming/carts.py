@@ -49,15 +49,18 @@ def abandoned_carts_stream(spark: SparkSession, source: StreamSource, job: Strea
     wait = F.make_dt_interval(F.lit(days))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        clock.store(batch.agg(F.lit(batch_id).cast("long").alias("n"), F.max("exported_at").alias("now")), batch_id)
         added = F.filter("hits", lambda h: h["eCommerceAction"]["action_type"] == ADDED)
-        filled = batch.withColumn("added", added).where(F.size("added") > 0)
         skus = F.flatten(F.array_compact(F.transform("added", lambda h: h["product"]["productSKU"])))
+        # Only what carts and purchases need is kept for the three tables, not the hits of all sessions.
+        rows = batch.select(*SESSION, "exported_at", (F.col("totals.transactions") > 0).alias("bought"), added.alias("added"))
+        rows = rows.select(*SESSION, "exported_at", "bought", (F.size("added") > 0).alias("filled"), F.array_distinct(skus).alias("skus"))
+        rows = rows.where("bought or filled").persist()
+        filled = rows.where("filled")
         carts.store(_earliest(filled), batch_id)
-        items.store(_earliest(filled.select(*SESSION, "exported_at", F.explode(skus).alias("sku")).where("sku is not null"), "sku"), batch_id)
-        purchases.store(_earliest(batch.where("totals.transactions > 0")), batch_id)
-        clock.store(batch.agg(F.lit(batch_id).cast("long").alias("n"), F.max("exported_at").alias("now")), batch_id)
-        batch.unpersist()
+        items.store(_earliest(filled.select(*SESSION, "exported_at", F.explode("skus").alias("sku")).where("sku is not null"), "sku"), batch_id)
+        purchases.store(_earliest(rows.where("bought")), batch_id)
+        rows.unpersist()
         before, now = clock.current().agg(F.max(F.when(F.col("n") < batch_id, F.col("now"))), F.max("now")).first()
         due = carts.current().where(F.col("at") <= F.lit(now) - wait)
         if before is not None:
