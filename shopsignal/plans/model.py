@@ -111,6 +111,27 @@ def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
         rows.unpersist()
 
 
+ROWS_PER_TASK = 20_000
+
+
+def fit_merged(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """The model of :func:`fit`, from each distinct row once with its number as weight.
+
+    Means and levels are still those of all rows, and the weighted loss is the
+    same sum.  The solver's many passes go over fewer rows, in no more tasks
+    than these are worth.
+    """
+    *prepare, regression = pipeline.getStages()
+    prepared = Pipeline(stages=prepare).fit(rows)
+    merged = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("double").alias("_weight")).persist()
+    try:
+        few = merged.coalesce(-(-merged.count() // ROWS_PER_TASK))
+        fitted = regression.copy({regression.weightCol: "_weight"}).fit(prepared.transform(few))
+        return PipelineModel([*prepared.stages, fitted])
+    finally:
+        merged.unpersist()
+
+
 def model_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Fitted weights as rows (term, level, weight); level is NULL for the intercept and numeric terms."""
     regression = model.stages[-1]

@@ -19,6 +19,7 @@ from shopsignal.sources.versions import current_table, replace_table
 
 VISITOR = "fullVisitorId"
 FITS_AT_ONCE = 6  # small fits leave most of a cluster idle
+MERGED_FROM = 50_000  # train rows; fewer are quick to pass over, and may have no finite fit, where the last digits decide
 
 # ---------------------------------------------------------------------------
 # Month by month
@@ -58,7 +59,8 @@ def walk_forward_evaluation(sessions: DataFrame) -> DataFrame:
             (n, positives), (tested, hits) = class_counts(train, C.LABEL), class_counts(test, C.LABEL)
             auc = None
             if 0 < positives < n and 0 < hits < tested:
-                scored = M.with_probability(M.fit(M.session_pipeline(), train.drop("unique_session_id")), test)
+                fit = M.fit_merged if n >= MERGED_FROM else M.fit
+                scored = M.with_probability(fit(M.session_pipeline(), train.drop("unique_session_id")), test)
                 auc = roc_auc(scored, M.PROB, C.LABEL, counts=(tested, hits))
             return month, n, positives, tested, hits, auc
         finally:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.plans import marketing, refits, weights
+from shopsignal.plans import marketing, model, refits, weights
 from shopsignal.plans.features import run_session_features
 from shopsignal.sources.exports import merged_store_path, read_merged_store, run_upsert_session_exports
 from shopsignal.sources.tables import read_sessions, read_weights
@@ -39,6 +39,19 @@ def test_walk_forward(spark, small_dir):
         assert (r.roc_auc is None) == one_class and (one_class or 0 <= r.roc_auc <= 1)
 
 
+def test_fit_on_merged_rows(spark):
+    """Few distinct rows, each many times: the same model as from every row."""
+    pick = "CAST(pmod(xxhash64('{0}', id), {1}) AS {2})"
+    numbers = [pick.format(c, 5, "BIGINT") + f" AS {c}" for c in model.NUMERIC_INPUTS]
+    levels = [pick.format(c, 2, "STRING") + f" AS {c}" for c in model.CATEGORICAL_FEATURES]
+    rows = spark.range(400).selectExpr("id", f"{pick.format('y', 2, 'BIGINT')} AS will_buy_on_return_visit", *numbers, *levels)
+    rows = rows.withColumn("pageviews", F.expr("nullif(pageviews, 0)")).withColumn("n", F.explode(F.expr("sequence(0, id % 7)"))).drop("id", "n")
+    plain, merged = (fit(model.session_pipeline(), rows).stages[-1] for fit in (model.fit, model.fit_merged))
+    # both levels of a feature have a weight, so that equally good weights differ; their least loss doesn't
+    assert merged.summary.objectiveHistory[-1] == pytest.approx(plain.summary.objectiveHistory[-1], rel=1e-9)
+    assert merged.summary.predictions.count() == rows.distinct().count() < rows.count()
+
+
 def test_a_new_model_serves_only_if_it_is_better(spark, data_dir):
     assert refits.serving_model(spark, data_dir) is None
     current, new = refits.run_promote_better_model(spark, data_dir).orderBy("model").collect()
