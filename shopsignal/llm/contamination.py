@@ -27,12 +27,14 @@ LATENT = 96
 SPARE = 16  # further random directions that make the decomposition accurate
 STRIDE, STEPS = 12, 2  # words between passages, and strides in a passage
 ITEM_STRIDE = 8
-SUMMED_WORDS = 1 << 14  # words whose vectors are summed by bucket at once
+SUMMED_STRIDES = 512  # strides and words whose vectors are summed at once, few enough for a core's cache
+SUMMED_WORDS = 256
 COVERED = 0.6  # least share of an item's words in the common subsequence
 ALIGNED = 0.5  # least share of those words in one passage, however the item lies across passages
 WHOLE_WORDS = 12  # items with fewer words must be there word for word, as ordinary text holds most of their words by chance
 ANSWERED = 0.5  # least share of the answer's words near the match
 BLOCK_ITEMS = 2000
+REGION_WORDS = 1 << 20  # words around candidates that are looked up at once
 _FEATURES = 1 << FEATURE_BITS
 
 
@@ -66,10 +68,15 @@ def _strides(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _stride_sums(vectors: np.ndarray, buckets: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of the word vectors of every stride; the last row of ``vectors`` is zero and fills short strides."""
-    parts = vectors[buckets[begins]]
-    for k in range(1, STRIDE):
-        at = begins + k
-        parts += vectors[np.where(at < ends, buckets[np.minimum(at, len(buckets) - 1)], len(vectors) - 1)]
+    at = begins + np.arange(STRIDE)[:, None]
+    rows = np.append(buckets, len(vectors) - 1)[np.where(at < ends, at, len(buckets))]
+    parts = np.empty((len(begins), vectors.shape[1]), vectors.dtype)
+    for low in range(0, len(begins), SUMMED_STRIDES):
+        block = parts[low : low + SUMMED_STRIDES]
+        more = np.empty_like(block)
+        vectors.take(rows[0, low : low + SUMMED_STRIDES], 0, block, "clip")  # "clip" writes to the block without a copy
+        for k in range(1, STRIDE):
+            block += vectors.take(rows[k, low : low + SUMMED_STRIDES], 0, more, "clip")
     return parts
 
 
@@ -115,18 +122,14 @@ def _lengths(buckets: np.ndarray, begins: np.ndarray, ends: np.ndarray, doc: np.
     return np.sqrt(np.bincount(found[first] >> FEATURE_BITS, weights * weights, len(begins))) + 1e-9
 
 
-def _add_by_bucket(total: np.ndarray, buckets: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to its bucket's; ``buckets`` ascend, and equal neighbours are summed in pairs until each is single."""
-    while True:
-        first = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
-        if len(first) == len(buckets):
-            break
-        even = np.flatnonzero((np.arange(len(buckets)) - np.repeat(first, np.diff(np.append(first, len(buckets))))) % 2 == 0)
-        paired = np.flatnonzero(np.append(buckets, -1)[even + 1] == buckets[even])
-        kept = rows[even]
-        kept[paired] += rows[even[paired] + 1]
-        buckets, rows = buckets[even], kept
-    total[buckets] += rows
+def _add_by_bucket(total: np.ndarray, buckets: np.ndarray, vectors: np.ndarray, at: np.ndarray) -> None:
+    """Add to each word's bucket the vector of the stride it is ``at``."""
+    order = np.argsort(buckets.astype(np.uint16), kind="stable")
+    for low in range(0, len(order), SUMMED_WORDS):
+        words = order[low : low + SUMMED_WORDS]
+        part = buckets[words]
+        there = part[np.append(True, part[1:] != part[:-1])]
+        total[there] += (there[:, None] == part).astype(vectors.dtype) @ vectors[at[words]]
 
 
 def fit_latent_space(docs: DataFrame) -> LatentSpace:
@@ -152,10 +155,7 @@ def fit_latent_space(docs: DataFrame) -> LatentSpace:
                         same = np.flatnonzero(doc[k:] == doc[:-k])
                         strides[same + k] += passages[same]
                     at = np.repeat(np.arange(len(begins)), ends - begins)
-                    for low in range(0, len(words), SUMMED_WORDS):
-                        part = buckets[low : low + SUMMED_WORDS]
-                        order = np.argsort(part.astype(np.uint16), kind="stable")
-                        _add_by_bucket(total, part[order], strides[at[low + order]])
+                    _add_by_bucket(total, buckets, strides, at)
             yield array_row((idf[:, None] * total).astype(np.float32))
 
         total = sum_arrays(docs.select("text").mapInArrow(multiply, "total binary"), tasks, np.float32)
@@ -177,22 +177,79 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / (np.linalg.norm(x, axis=1, keepdims=True) + np.float32(1e-9))
 
 
+def _short(words: np.ndarray) -> np.ndarray:
+    """Short codes of words; equal words have equal codes, and 0 and 1 are left for fillers."""
+    return (words & np.uint64(0xFFFF)).astype(np.uint16) | np.uint16(2)
+
+
 def _codes(words: np.ndarray, begins: np.ndarray, ends: np.ndarray, filler: int) -> np.ndarray:
     """Short codes of the words of every passage, (passages, words); ``filler`` stands after a passage's end."""
     at = begins[:, None] + np.arange(STRIDE * STEPS)
-    codes = (words & np.uint64(0xFFFF)).astype(np.uint16) | np.uint16(2)  # 0 and 1 are left for fillers
-    return np.where(at < ends[:, None], codes[np.minimum(at, len(words) - 1)], np.uint16(filler))
+    return np.where(at < ends[:, None], _short(words)[np.minimum(at, len(words) - 1)], np.uint16(filler))
 
 
 def _shared(passages: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """How many words of each window are in the passage beside it, or more where codes coincide."""
     out = np.zeros(len(passages), np.int64)
     for low in range(0, len(passages), 2048):
-        a, b = passages[low : low + 2048], windows[low : low + 2048]
-        out[low : low + 2048] = (a[:, None, :] == b[:, :, None]).any(2).sum(1)
+        a, b = passages[low : low + 2048].T.copy(), windows[low : low + 2048].T.copy()
+        for word in b:
+            out[low : low + 2048] += (a == word).any(0)
     return out
 
 
+@dataclass
+class _Item:
+    """A benchmark item, prepared for the comparison with the words around a candidate passage."""
+
+    item_id: int
+    size: int
+    mask: dict[int, int]  # word to its positions, as bits
+    order: list[int]  # the words in sequence if they are few, else nothing
+    answer: set[int]
+    codes: np.ndarray  # distinct short codes of the words
+    counts: np.ndarray  # for each code, how many words of the item and how many distinct ones of the answer have it
+
+    @classmethod
+    def of(cls, item_id: int, words: np.ndarray, answer: set[int]) -> _Item:
+        mask: dict[int, int] = {}
+        for k, w in enumerate(words.tolist()):
+            mask[w] = mask.get(w, 0) | 1 << k
+        codes, code = np.unique(_short(words), return_inverse=True)
+        last = np.searchsorted(codes, _short(np.array(list(answer), np.uint64)))
+        counts = np.stack([np.bincount(x, minlength=len(codes)) for x in (code, last)], 1).astype(float)
+        return cls(item_id, len(words), mask, words.tolist() if len(words) < WHOLE_WORDS else [], answer, codes, counts)
+
+    def possible(self, codes: np.ndarray, lows: np.ndarray, highs: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Which regions of ``codes`` hold enough of the item's and its answer's words in any order.
+
+        ``numbers`` is scratch space with a zero for every code, and is left so.
+        """
+        numbers[self.codes] = np.arange(1, len(self.codes) + 1)
+        width = STRIDE * STEPS + 2 * self.size
+        step = max(1, REGION_WORDS // width)
+        out = np.zeros(len(lows), bool)
+        for k in range(0, len(lows), step):
+            at = lows[k : k + step, None] + np.arange(width)
+            found = np.where(at < highs[k : k + step, None], numbers[codes[np.minimum(at, len(codes) - 1)]], 0)
+            there = np.zeros((len(at), len(self.codes) + 1))
+            there[np.arange(len(at))[:, None], found] = 1
+            words, answer = (there[:, 1:] @ self.counts).T
+            out[k : k + step] = (words / self.size >= COVERED) & (answer / max(1, len(self.answer)) >= ANSWERED)
+        numbers[self.codes] = 0
+        return out
+
+    def match(self, region: list[int]) -> tuple[float, float] | None:
+        """(covered, answered) if the words of ``region`` hold the item."""
+        answered = len(self.answer.intersection(region)) / max(1, len(self.answer))
+        if answered < ANSWERED:  # far cheaper to tell than the subsequence
+            return None
+        covered = common_length(self.mask, self.size, region) / self.size
+        if self.size < WHOLE_WORDS and not (covered == 1 and in_a_row(self.order, region)):
+            return None
+        return (covered, answered) if covered >= COVERED else None
+
+
 def common_length(item: dict[int, int], size: int, words: list[int]) -> int:
     """Length of the longest common subsequence, all of the item's positions at once in one whole number."""
     full = (1 << size) - 1
@@ -230,27 +287,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
 
 
 def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
-    ids, masks, orders, answers, sizes, vectors, owner, lengths, windows = [], [], [], [], [], [], [], [], []
+    found, vectors, owner, lengths, windows = [], [], [], [], []
     for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
         for _, _, words, _, starts in _words(pa.array([text])):
             if not len(words):
                 continue
-            mask: dict[int, int] = {}
-            for k, w in enumerate(words.tolist()):
-                mask[w] = mask.get(w, 0) | 1 << k
             raw = text.encode()
             cut = max(raw.rstrip(b".!?\n ").rfind(c) for c in (b".", b"!", b"?", b"\n"))
-            answer = set(words[starts > cut].tolist())
             begins = range(0, max(1, len(words) - STRIDE * STEPS + ITEM_STRIDE), ITEM_STRIDE)
             vectors += [space.vectors[_bucket(words[b : b + STRIDE * STEPS])].sum(0) for b in begins]
-            owner += [len(ids)] * len(begins)
+            owner += [len(found)] * len(begins)
             lengths += [min(STRIDE * STEPS, len(words) - b) for b in begins]
             windows.append(_codes(words, np.array(begins), np.full(len(begins), len(words)), 0))
-            ids.append(item_id)
-            masks.append(mask)
-            orders.append(words.tolist() if len(words) < WHOLE_WORDS else [])
-            answers.append(answer)
-            sizes.append(len(words))
+            found.append(_Item.of(item_id, words, set(words[starts > cut].tolist())))
     latent = np.ascontiguousarray(_unit(np.array(vectors, np.float32).reshape(-1, LATENT)).T)
     owners = np.array(owner, int)
     # A passage with n of a window's m words has a cosine of about n / sqrt(m * its own words).
@@ -259,42 +308,49 @@ def _search(docs: DataFrame, items: pa.Table, space: LatentSpace) -> DataFrame:
     window_codes = np.concatenate(windows) if windows else np.zeros((0, STRIDE * STEPS), np.uint16)
     padded = np.vstack([space.vectors, np.zeros((1, LATENT), np.float32)])
 
+    def candidates(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(item, first word, document, cosine) of passages close to an item, by item and each pair once."""
+        begins, doc = _strides(bounds)
+        buckets, ends = _bucket(words), np.append(begins[1:], len(words))
+        passages = _codes(words, begins, np.minimum(begins + STRIDE * STEPS, bounds[doc + 1]), 1)
+        keys, values = [], []
+        for low in range(0, len(begins), 4096):
+            high = min(low + 4096, len(begins))
+            end = min(high + STEPS - 1, len(begins))
+            parts = _stride_sums(padded, buckets, begins[low:end], ends[low:end])
+            near = _unit(_joined(parts, doc[low:end])[: high - low]) @ latent
+            at = np.flatnonzero(near >= cosines)
+            close, window = np.divmod(at, len(owners))
+            held = _shared(passages[low + close], window_codes[window]) >= needed[window]
+            keys.append(owners[window[held]] * len(begins) + low + close[held])
+            values.append(near.ravel()[at[held]])
+        pairs, first = np.unique(np.concatenate(keys), return_index=True)
+        item, passage = np.divmod(pairs, len(begins))
+        return item, begins[passage], doc[passage], np.concatenate(values)[first]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            rows = []
-            for first, _, words, bounds, _ in _words(batch.column(1)):
-                begins, doc = _strides(bounds)
-                buckets, ends = _bucket(words), np.append(begins[1:], len(words))
-                passages = _codes(words, begins, np.minimum(begins + STRIDE * STEPS, bounds[doc + 1]), 1) if len(words) else None
-                for low in range(0, len(begins), 4096):
-                    high = min(low + 4096, len(begins))
-                    end = min(high + STEPS - 1, len(begins))
-                    parts = _stride_sums(padded, buckets, begins[low:end], ends[low:end])
-                    near = _unit(_joined(parts, doc[low:end])[: high - low]) @ latent
-                    close, window = np.nonzero(near >= cosines)
-                    held = _shared(passages[low + close], window_codes[window]) >= needed[window]
-                    for p, q in zip(close[held], window[held]):
-                        rows.append((first + doc[low + p], int(begins[low + p]), owners[q], float(near[p, q]), bounds, words))
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
-            tried = set()
-            for row, at, item, cosine, bounds, words in rows:
-                if (row, at, item) in tried:
-                    continue
-                tried.add((row, at, item))
-                d = int(np.searchsorted(bounds, at, "right")) - 1
-                low, high = max(int(bounds[d]), at - sizes[item]), min(int(bounds[d + 1]), at + STRIDE * STEPS + sizes[item])
-                region = words[low:high].tolist()
-                answered = len(answers[item].intersection(region)) / max(1, len(answers[item]))
-                if answered < ANSWERED:  # far cheaper to tell than the subsequence
-                    continue
-                covered = common_length(masks[item], sizes[item], region) / sizes[item]
-                if sizes[item] < WHOLE_WORDS and not (covered == 1 and in_a_row(orders[item], region)):
+            for first, _, words, bounds, _ in _words(batch.column(1)):
+                if not len(words) or not found:
                     continue
-                if covered >= COVERED:
-                    best[row, item] = max(best.get((row, item), (0, 0, 0)), (covered, answered, cosine))
+                item, at, doc, cosine = candidates(words, bounds)
+                codes = _short(words)
+                groups = np.flatnonzero(np.append(True, item[1:] != item[:-1])) if len(item) else []
+                for low, high in zip(groups, np.append(groups[1:], len(item))):
+                    i = int(item[low])
+                    size = found[i].size
+                    lows = np.maximum(bounds[doc[low:high]], at[low:high] - size)
+                    highs = np.minimum(bounds[doc[low:high] + 1], at[low:high] + STRIDE * STEPS + size)
+                    for k in np.flatnonzero(found[i].possible(codes, lows, highs, numbers)):
+                        match = found[i].match(words[lows[k] : highs[k]].tolist())
+                        if match:
+                            pair = first + int(doc[low + k]), i
+                            best[pair] = max(best.get(pair, (0, 0, 0)), (*match, float(cosine[low + k])))
             docs_of = batch.column(0).take(pa.array([r for r, _ in best], pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [docs_of, pa.array([ids[i] for _, i in best], pa.int64()), *(pa.array([x[k] for x in best.values()], pa.float64()) for k in range(3))],
+                [docs_of, pa.array([found[i].item_id for _, i in best], pa.int64()), *(pa.array([x[k] for x in best.values()], pa.float64()) for k in range(3))],
                 ["doc_id", "item_id", "covered", "answered", "cosine"],
             )
 

@@ -114,6 +114,36 @@ def test_items_of_few_words(spark, small_dir):
     assert {r.doc_id for r in found.collect()} == wanted | {10_000}
 
 
+def test_only_regions_with_enough_words_are_aligned():
+    """Made-up words; a region is compared in sequence only if it holds enough of the item's words in any order."""
+    rng = random.Random(3)
+    item = np.array([rng.getrandbits(64) for _ in range(30)], np.uint64)
+    wanted = contamination._Item.of(1, item, set(item[20:].tolist()))
+    regions = []
+    for kept in range(31):
+        others = np.array([rng.getrandbits(64) for _ in range(60)], np.uint64)
+        others[rng.sample(range(60), kept)] = item[sorted(rng.sample(range(30), kept))][:: rng.choice((1, -1))]
+        regions.append(others)
+    lows = np.arange(31) * 60
+    numbers = np.zeros(1 << 16, np.int64)
+    tried = wanted.possible(contamination._short(np.concatenate(regions)), lows, lows + 60, numbers)
+    shared = [(len(set(item.tolist()) & set(r.tolist())), len(wanted.answer & set(r.tolist()))) for r in regions]
+    assert tried.tolist() == [n >= 18 and answer >= 5 for n, answer in shared]
+    assert all(t or wanted.match(r.tolist()) is None for t, r in zip(tried, regions))
+    assert not numbers.any()
+
+
+def test_sums_by_word_bucket():
+    rng = np.random.default_rng(4)
+    for words in (0, 1, 255, 3000):
+        buckets, at = rng.integers(0, 1 + words // 4, words).astype(np.int32), rng.integers(0, 50, words)
+        vectors = rng.integers(-9, 9, (50, 7)).astype(np.float32)
+        total, wanted = np.ones((1000, 7)), np.ones((1000, 7))
+        np.add.at(wanted, buckets, vectors[at])
+        contamination._add_by_bucket(total, buckets, vectors, at)
+        assert (total == wanted).all()
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     n = odd_documents.count()
     groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(odd_documents).collect()}
